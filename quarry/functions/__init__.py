@@ -6,6 +6,7 @@ from quarry.functions.records import (
     PRICE_TYPE,
     access_log_fields,
     access_log_hour,
+    access_log_time,
     name_fields,
     parse_int32,
     purchase_fields,
@@ -27,6 +28,7 @@ __all__ = [
     "PRICE_TYPE",
     "access_log_fields",
     "access_log_hour",
+    "access_log_time",
     "name_fields",
     "non_space_chars",
     "parse_int32",

@@ -105,17 +105,22 @@ def access_log_fields(line: Column | str) -> dict[str, Column]:
     }
 
 
-def access_log_hour(norm_line: Column | str) -> Column:
-    """Start of the hour of the time written in a normalised access-log line.
+def access_log_time(norm_line: Column | str) -> Column:
+    """The time written in a normalised access-log line, or null.
 
     The time is token 3 without its leading ``[``, read as
     ``dd/MMM/yyyy:HH:mm:ss`` in UTC with the month in any case; text that
-    does not read so gives null. The hour is computed on epoch seconds so
-    that the session time zone cannot shift it.
+    does not read so gives null.
     """
     token = F.get(split_tokens(norm_line), 3)
     stamp = F.regexp_replace(token, r"^\[", "")
-    ts = F.try_to_timestamp(F.concat(stamp, F.lit("+0000")), F.lit("dd/MMM/yyyy:HH:mm:ssZ"))
+    return F.try_to_timestamp(F.concat(stamp, F.lit("+0000")), F.lit("dd/MMM/yyyy:HH:mm:ssZ"))
+
+
+def access_log_hour(norm_line: Column | str) -> Column:
+    """Start of the hour of :func:`access_log_time`, computed on epoch seconds
+    so that the session time zone cannot shift it."""
+    ts = access_log_time(norm_line)
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
 
 

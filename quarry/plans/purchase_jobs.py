@@ -228,3 +228,16 @@ def approx_unique_buyer_count(spark: SparkSession, folder: str) -> DataFrame:
     est = approx_distinct(purchases(spark, folder), "user", rsd=0.01)
     return est.select(F.col("n_estimate").cast("bigint"))
 
+
+
+DEDUP_REPEATED_LINES_SQL = "SELECT DISTINCT file_name, line_no, line FROM purchase_lines"
+
+
+def dedup_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per (file_name, line_no): repeated deliveries of a line dropped.
+
+    Copies are equal in every column, so keeping any one is exact; the
+    de-duplication is combined map-side before the shuffle on the key.
+    """
+    lines = read_table(spark, folder, "purchase_lines")
+    return lines.dropDuplicates(["file_name", "line_no"]).select("file_name", "line_no", "line")

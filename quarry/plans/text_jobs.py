@@ -16,6 +16,7 @@ from quarry.operators import text as T
 from quarry.operators.combine import merge_counts
 from quarry.operators.numbering import index_rows
 from quarry.operators.ranking import top_k, top_k_per_group
+from quarry.operators.sketches import approx_distinct
 from quarry.plans.common import (
     LINE_BUCKET,
     attach,
@@ -331,3 +332,14 @@ def word_search_report(spark: SparkSession, folder: str, word: str = "your", out
     flagged.write.partitionBy("has_word").parquet(f"{out}/lines")
     result = spark.read.parquet(f"{out}/lines")
     return result.select("file_name", "line_no", "line", F.col("has_word").cast("boolean"))
+
+
+def load_stopwords(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct stop words of ``common_words``."""
+    return stopwords(spark, folder)
+
+
+def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
+    """HyperLogLog estimate of the distinct tokens (about 1% standard error)."""
+    words = text_lines(spark, folder).select(F.explode(T.split_tokens("line")).alias("word"))
+    return approx_distinct(words, "word", rsd=0.01).select(F.col("n_estimate").cast("bigint"))
