@@ -55,11 +55,24 @@ def repeated_tokens(tokens: Column | str) -> Column:
     the answer in O(n log n), which matters for lines of thousands of tokens.
     """
     t = _col(tokens)
-    runs = F.array_sort(F.transform(t, lambda x, i: F.struct(x.alias("w"), i.alias("p"))))
-    seconds = F.filter(
-        runs,
-        lambda e, k: (F.get(runs, k - 1)["w"] == e["w"])
-        & F.coalesce(F.get(runs, k - 2)["w"] != e["w"], F.lit(True)),
-    )
-    by_position = F.array_sort(F.transform(seconds, lambda e: F.struct(e["p"].alias("p"), e["w"].alias("w"))))
+
+    def second_occurrences(runs: Column) -> Column:
+        return F.filter(
+            runs,
+            lambda e, k: (F.get(runs, k - 1)["w"] == e["w"])
+            & F.coalesce(F.get(runs, k - 2)["w"] != e["w"], F.lit(True)),
+        )
+
+    runs = F.sort_array(F.transform(t, lambda x, i: F.struct(x.alias("w"), i.alias("p"))))
+    seconds = bind(runs, second_occurrences)
+    by_position = F.sort_array(F.transform(seconds, lambda e: F.struct(e["p"].alias("p"), e["w"].alias("w"))))
     return F.transform(by_position, lambda e: e["w"])
+
+
+def bind(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+
+    A column expression used inside a lambda is re-evaluated for every
+    element; routing it through a one-element ``transform`` computes it once.
+    """
+    return F.get(F.transform(F.array(value), body), 0)

@@ -19,6 +19,8 @@ from quarry.sources.workspace import fresh_dir, remove_own_dir
 
 # 2**64 levels is beyond any real tree; more rounds than this means a cycle.
 MAX_ROUNDS = 64
+# Jump pointer given to a node whose pointer named no existing node.
+MISSING = -(2**63)
 
 
 def distinct_nodes(nodes: DataFrame) -> DataFrame:
@@ -49,7 +51,17 @@ def node_levels(nodes: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     state.write.parquet(path)
     state = spark.read.parquet(path)
     for _ in range(max_rounds):
-        if state.filter(F.col("jump").isNotNull()).limit(1).count() == 0:
+        # One small aggregate over the written round tells whether to go on
+        # and whether some pointer named a node that does not exist.
+        check = state.agg(
+            F.count_if(F.col("jump").isNotNull()).alias("moving"),
+            F.min(F.when(F.col("jump") == MISSING, F.struct("tree_id", "node_id"))).alias("orphan"),
+        ).first()
+        if check["orphan"] is not None:
+            o = check["orphan"]
+            remove_own_dir(spark, path)
+            raise ValueError(f"tree {o['tree_id']}: node {o['node_id']} names a missing parent")
+        if check["moving"] == 0:
             break
         target = state.select(
             "tree_id",
@@ -59,15 +71,11 @@ def node_levels(nodes: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
             F.lit(True).alias("found"),
         )
         moving = state.filter(F.col("jump").isNotNull()).join(target, ["tree_id", "jump"], "left")
-        missing = moving.filter(F.col("found").isNull()).select("tree_id", "node_id", "jump").limit(1).collect()
-        if missing:
-            m = missing[0]
-            raise ValueError(f"tree {m['tree_id']}: node {m['node_id']} names missing parent {m['jump']}")
         stepped = moving.select(
             "tree_id",
             "node_id",
-            F.col("next_jump").alias("jump"),
-            (F.col("dist") + F.col("next_dist")).alias("dist"),
+            F.when(F.col("found").isNull(), F.lit(MISSING)).otherwise(F.col("next_jump")).alias("jump"),
+            (F.col("dist") + F.coalesce(F.col("next_dist"), F.lit(0))).alias("dist"),
             "kind",
             "value",
         )
@@ -78,8 +86,7 @@ def node_levels(nodes: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
         path = next_path
         state = spark.read.parquet(path)
     else:
-        if state.filter(F.col("jump").isNotNull()).limit(1).count() > 0:
-            raise ValueError("parent links do not reach a root: the table holds a cycle")
+        raise ValueError("parent links do not reach a root: the table holds a cycle")
     return state.select("tree_id", "node_id", (F.col("dist") + 1).alias("level"), "kind", "value")
 
 
