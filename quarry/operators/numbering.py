@@ -85,7 +85,7 @@ def expand_runs(starts: DataFrame, n: str = "n", name: str = "pos", spread: int
     if spread is None:
         spread = int(spark.conf.get("spark.sql.shuffle.partitions"))
     pieces = (
-        starts.withColumn("_piece", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col(n) - 1) / RUN_PIECE))))
+        starts.withColumn("_piece", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col(n) - 1) / RUN_PIECE).cast("bigint"))))
         .withColumn("_from", F.col("_start") + F.col("_piece") * RUN_PIECE)
         .withColumn("_len", F.least(F.lit(RUN_PIECE), F.col(n) - F.col("_piece") * RUN_PIECE))
         .repartition(spread, "_from")

@@ -20,9 +20,9 @@ from quarry.operators.numbering import index_rows
 from quarry.operators.text import load_stopwords
 from quarry.sources import read_table
 
-# Lines per numbering bucket: one bucket of consecutive line numbers of one
-# file is numbered by a single task.
-LINE_BUCKET = 1 << 16
+# A numbering bucket holds 2**LINE_BITS consecutive line numbers of one file
+# and is numbered by a single task.
+LINE_BITS = 16
 
 # DuckDB spellings of the shared expressions, used by the reference SQL.
 TOKENS_SQL = (
@@ -47,7 +47,7 @@ def file_order_index(df: DataFrame, name: str = "line_index") -> DataFrame:
     return index_rows(
         df,
         [F.col("file_name"), F.col("line_no")],
-        {"_file": F.col("file_name"), "_block": F.floor(F.col("line_no") / LINE_BUCKET)},
+        {"_file": F.col("file_name"), "_block": F.shiftright(F.col("line_no"), LINE_BITS)},
         name=name,
     )
 

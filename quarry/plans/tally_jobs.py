@@ -30,8 +30,8 @@ SELECT batch, pos, s AS window_sum, s / 3.0 AS window_avg FROM (
 ) WHERE c = 3
 """
 
-# Keys per numbering bucket within a batch.
-KEY_BUCKET = 1 << 16
+# A numbering bucket holds 2**KEY_BITS consecutive keys of one batch.
+KEY_BITS = 16
 
 
 def _tallies(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +64,7 @@ def moving_sum(spark: SparkSession, folder: str, width: int = 3) -> DataFrame:
     """
     t = _tallies(spark, folder).select("batch", "key", "value")
     numbered = index_rows(
-        t, [F.col("key")], {"_kb": F.floor(F.col("key") / KEY_BUCKET)}, name="pos", group_by=["batch"]
+        t, [F.col("key")], {"_kb": F.shiftright(F.col("key"), KEY_BITS)}, name="pos", group_by=["batch"]
     )
     sums = frame_sums(numbered, "pos", "value", width=width, group_by=["batch"])
     return sums.select(

@@ -18,7 +18,7 @@ from quarry.operators.numbering import index_rows
 from quarry.operators.ranking import top_k, top_k_per_group
 from quarry.operators.sketches import approx_distinct
 from quarry.plans.common import (
-    LINE_BUCKET,
+    LINE_BITS,
     attach,
     file_order_index,
     stopwords,
@@ -263,7 +263,7 @@ def first_occurrence_words(spark: SparkSession, folder: str) -> DataFrame:
     ranked = index_rows(
         first,
         [F.col("file_name"), F.col("line_no"), F.col("pos")],
-        {"_file": F.col("file_name"), "_block": F.floor(F.col("line_no") / LINE_BUCKET)},
+        {"_file": F.col("file_name"), "_block": F.shiftright(F.col("line_no"), LINE_BITS)},
         name="first_pos",
     )
     return ranked.select("word", "first_pos")
