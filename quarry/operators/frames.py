@@ -51,3 +51,16 @@ def frame_sums(
     return framed.filter(
         (F.floor(p / bucket_size) == F.col("_home")) & (F.col("_rows") == width)
     ).select(*group_by, pos, "window_sum")
+
+
+def frame_averages(
+    df: DataFrame,
+    pos: str,
+    value: str,
+    width: int = 3,
+    group_by: Sequence[str] = (),
+    bucket_size: int = FRAME_BUCKET,
+) -> DataFrame:
+    """:func:`frame_sums` plus ``window_avg``, the frame sum divided by ``width``."""
+    sums = frame_sums(df, pos, value, width, group_by, bucket_size)
+    return sums.withColumn("window_avg", F.col("window_sum") / F.lit(float(width)))

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions import access_log_hour, tab_message
+from quarry.functions import access_log_hour, split_tokens, tab_message
 from quarry.operators import aggregates as A
 from quarry.operators.ranking import arg_min, rank_all, top_k
 from quarry.operators.sketches import heavy_hitters
@@ -76,6 +76,20 @@ SELECT (SELECT count(*) FROM a) AS n_requests,
        (SELECT n FROM top) AS top_client_n
 """
 
+STATUS_PER_HOUR_SQL = f"""
+SELECT date_trunc('hour', try_strptime(regexp_replace(t[4], '^\\[', ''), '%d/%b/%Y:%H:%M:%S')) AS hour,
+       status, count(*) AS n
+FROM (SELECT {tokens_sql('line')} AS t, status FROM ({ACCESS_LOG_SQL}))
+GROUP BY hour, status
+"""
+
+NOT_FOUND_PATHS_SQL = f"""
+SELECT path, n, n_clients, CAST(row_number() OVER (ORDER BY n DESC, path) AS INTEGER) AS rank
+FROM (SELECT t[7] AS path, count(*) AS n, count(DISTINCT client) AS n_clients
+      FROM (SELECT {tokens_sql('line')} AS t, client, status FROM ({ACCESS_LOG_SQL}))
+      WHERE status = '404' GROUP BY t[7])
+"""
+
 ERRORS_SQL = """
 SELECT file_name, line_no,
        CASE WHEN contains(line, chr(9)) THEN string_split(line, chr(9))[2] END AS message
@@ -157,19 +171,53 @@ def approx_top_clients(spark: SparkSession, folder: str, share: float = 0.0075)
 def web_log_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Request count, 404 count, longest line and busiest client, in one row.
 
-    The normalised lines are written once under ``out_dir`` and every metric
-    reads them from there; the 404 lines are written to ``not_found``.
+    The normalised lines are written once under ``out_dir`` (``normalised``)
+    and the 404 lines go to ``not_found``. All metrics then come from one
+    pass: a per-client aggregation (requests, 404s, the client's longest
+    line) combined map-side, folded into the single report row.
     """
     out = out_dir or fresh_dir(spark, "web_log_report")
     access_log(spark, folder).write.parquet(f"{out}/normalised")
     logs = spark.read.parquet(f"{out}/normalised")
     logs.filter(F.col("status") == "404").write.parquet(f"{out}/not_found")
-    counts = logs.agg(F.count(F.lit(1)).alias("n_requests"), F.count_if(F.col("status") == "404").alias("n_not_found"))
-    longest = _longest(logs).select(F.col("line").alias("longest_line"), F.col("n_chars").alias("longest_length"))
-    busiest = top_k(A.count_by_key(logs, "client"), [F.col("n").desc(), F.col("client")], 1).select(
-        F.col("client").alias("top_client"), F.col("n").alias("top_client_n")
+    longest_key = F.struct((-F.length("line")).alias("neg"), "file_name", "line_no")
+    per_client = logs.groupBy("client").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("status") == "404").alias("n_404"),
+        F.min_by(F.struct("line", longest_key.alias("key")), longest_key).alias("longest"),
     )
-    return attach(attach(counts, longest, "left"), busiest, "left")
+    report = per_client.agg(
+        F.sum("n").alias("n_requests"),
+        F.sum("n_404").alias("n_not_found"),
+        F.min_by(F.col("longest.line"), F.col("longest.key")).alias("longest_line"),
+        F.min_by(F.struct("client", "n"), F.struct((-F.col("n")).alias("neg"), "client")).alias("top"),
+    )
+    return report.select(
+        F.coalesce("n_requests", F.lit(0)).cast("bigint").alias("n_requests"),
+        F.coalesce("n_not_found", F.lit(0)).cast("bigint").alias("n_not_found"),
+        "longest_line",
+        F.length("longest_line").alias("longest_length"),
+        F.col("top.client").alias("top_client"),
+        F.col("top.n").alias("top_client_n"),
+    )
+
+
+def status_per_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests per event-time hour and status token, to spot error bursts and outages."""
+    logs = access_log(spark, folder)
+    return logs.groupBy(access_log_hour("line").alias("hour"), "status").agg(F.count(F.lit(1)).alias("n"))
+
+
+def not_found_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Requested paths (token 6) of 404 requests: count, distinct clients and rank.
+
+    Ranked by count descending, ties by path; a path holding a space is
+    taken up to the space, as the tokenising rule gives.
+    """
+    logs = access_log(spark, folder).filter(F.col("status") == "404")
+    paths = logs.select(F.get(split_tokens("line"), 6).alias("path"), "client")
+    per = paths.groupBy("path").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("client").alias("n_clients"))
+    return rank_all(per, [F.col("n").desc(), F.col("path")]).select("path", "n", "n_clients", "rank")
 
 
 def _errors(spark: SparkSession, folder: str, prefix: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import aggregates as A
+from quarry.operators.ordering import first_n
 from quarry.operators.ranking import rank_all, top_k
 from quarry.operators.sketches import approx_distinct
 from quarry.plans.common import attach, file_order, purchase_rows, purchases, strip_sql
@@ -147,7 +148,7 @@ def spend_per_user(spark: SparkSession, folder: str) -> DataFrame:
 
 def first_n_purchases(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """The first n purchases in file order."""
-    return purchases(spark, folder).orderBy(*file_order()).limit(n)
+    return first_n(purchases(spark, folder), n, file_order())
 
 
 def min_max_price_per_product(spark: SparkSession, folder: str) -> DataFrame:

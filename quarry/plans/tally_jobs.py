@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.combine import CounterStore, merge_sum
-from quarry.operators.frames import frame_sums
+from quarry.operators.frames import frame_averages
 from quarry.operators.numbering import index_rows
 from quarry.sources import fresh_dir, read_table
 
@@ -66,10 +66,5 @@ def moving_sum(spark: SparkSession, folder: str, width: int = 3) -> DataFrame:
     numbered = index_rows(
         t, [F.col("key")], {"_kb": F.shiftright(F.col("key"), KEY_BITS)}, name="pos", group_by=["batch"]
     )
-    sums = frame_sums(numbered, "pos", "value", width=width, group_by=["batch"])
-    return sums.select(
-        "batch",
-        "pos",
-        F.col("window_sum").cast("bigint").alias("window_sum"),
-        (F.col("window_sum") / F.lit(float(width))).alias("window_avg"),
-    )
+    sums = frame_averages(numbered, "pos", "value", width=width, group_by=["batch"])
+    return sums.select("batch", "pos", F.col("window_sum").cast("bigint").alias("window_sum"), "window_avg")
