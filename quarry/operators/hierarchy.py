@@ -12,7 +12,7 @@ and read back, so lineage stays short and a lost executor costs one round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quarry.sources.workspace import fresh_dir, remove_own_dir
@@ -28,12 +28,52 @@ def distinct_nodes(nodes: DataFrame) -> DataFrame:
     return nodes.dropDuplicates(["tree_id", "node_id"])
 
 
+def _double(state: DataFrame) -> DataFrame:
+    """One pointer-doubling step: every moving node jumps to its target's target.
+
+    A pointer naming no node of its tree becomes :data:`MISSING`, which the
+    round checks report.
+    """
+    target = state.select(
+        "tree_id",
+        F.col("node_id").alias("jump"),
+        F.col("jump").alias("next_jump"),
+        F.col("dist").alias("next_dist"),
+        F.lit(True).alias("found"),
+    )
+    moving = state.filter(F.col("jump").isNotNull() & (F.col("jump") != MISSING))
+    stepped = moving.join(target, ["tree_id", "jump"], "left").select(
+        "tree_id",
+        "node_id",
+        F.when(F.col("found").isNull(), F.lit(MISSING)).otherwise(F.col("next_jump")).alias("jump"),
+        (F.col("dist") + F.coalesce(F.col("next_dist"), F.lit(0))).alias("dist"),
+        "kind",
+        "value",
+    )
+    still = state.filter(F.col("jump").isNull() | (F.col("jump") == MISSING))
+    return still.unionByName(stepped)
+
+
+def _write_round(state: DataFrame, path: str) -> dict:
+    """Write one round and return, from the same job, how many nodes still
+    move and the first node whose parent is missing."""
+    obs = Observation("levels")
+    state.observe(
+        obs,
+        F.count_if(F.col("jump").isNotNull() & (F.col("jump") != MISSING)).alias("moving"),
+        F.min(F.when(F.col("jump") == MISSING, F.struct("tree_id", "node_id"))).alias("orphan"),
+    ).write.parquet(path)
+    return obs.get
+
+
 def node_levels(nodes: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Level of every distinct node: 1 at a root, one more than its parent's.
 
     Returns ``tree_id, node_id, level, kind, value``. Raises if a parent id
     names no node of the same tree, or if the links do not end at a root
-    within ``max_rounds`` rounds (a cycle).
+    within ``max_rounds`` rounds (a cycle). Each written round applies two
+    doubling steps, so the jump distance grows fourfold per round; the
+    round's checks are observed during its write, so a round is one job.
     """
     spark = nodes.sparkSession
     base = distinct_nodes(nodes).select("tree_id", "node_id", "parent_id", "kind", "value")
@@ -48,46 +88,21 @@ def node_levels(nodes: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
         "value",
     )
     path = fresh_dir(spark, "levels")
-    state.write.parquet(path)
-    state = spark.read.parquet(path)
+    check = _write_round(state, path)
     for _ in range(max_rounds):
-        # One small aggregate over the written round tells whether to go on
-        # and whether some pointer named a node that does not exist.
-        check = state.agg(
-            F.count_if(F.col("jump").isNotNull()).alias("moving"),
-            F.min(F.when(F.col("jump") == MISSING, F.struct("tree_id", "node_id"))).alias("orphan"),
-        ).first()
         if check["orphan"] is not None:
             o = check["orphan"]
-            remove_own_dir(spark, path)
             raise ValueError(f"tree {o['tree_id']}: node {o['node_id']} names a missing parent")
         if check["moving"] == 0:
             break
-        target = state.select(
-            "tree_id",
-            F.col("node_id").alias("jump"),
-            F.col("jump").alias("next_jump"),
-            F.col("dist").alias("next_dist"),
-            F.lit(True).alias("found"),
-        )
-        moving = state.filter(F.col("jump").isNotNull()).join(target, ["tree_id", "jump"], "left")
-        stepped = moving.select(
-            "tree_id",
-            "node_id",
-            F.when(F.col("found").isNull(), F.lit(MISSING)).otherwise(F.col("next_jump")).alias("jump"),
-            (F.col("dist") + F.coalesce(F.col("next_dist"), F.lit(0))).alias("dist"),
-            "kind",
-            "value",
-        )
-        settled = state.filter(F.col("jump").isNull())
+        state = spark.read.parquet(path)
         next_path = fresh_dir(spark, "levels")
-        settled.unionByName(stepped).write.parquet(next_path)
+        check = _write_round(_double(_double(state)), next_path)
         remove_own_dir(spark, path)
         path = next_path
-        state = spark.read.parquet(path)
     else:
         raise ValueError("parent links do not reach a root: the table holds a cycle")
-    return state.select("tree_id", "node_id", (F.col("dist") + 1).alias("level"), "kind", "value")
+    return spark.read.parquet(path).select("tree_id", "node_id", (F.col("dist") + 1).alias("level"), "kind", "value")
 
 
 def tree_metrics(levels: DataFrame) -> DataFrame:

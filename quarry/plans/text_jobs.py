@@ -276,14 +276,26 @@ def top_words_per_file(spark: SparkSession, folder: str, k: int = 5) -> DataFram
     return ranked.select("file_name", "rank", "word", "n")
 
 
+# Up to this many distinct files the split point is the exact lower median;
+# beyond it, the median of a seeded sample of about this many names.
+MEDIAN_SAMPLE = 10000
+
+
 def lower_median_file(lines: DataFrame) -> str | None:
-    """The lower median of the distinct file names, used to split a corpus in two."""
+    """A file name that splits the distinct file names of ``lines`` about in half.
+
+    Exact (the lower median) for up to :data:`MEDIAN_SAMPLE` files; above
+    that, the lower median of a seeded sample of about that many names, so
+    only a bounded list ever reaches the driver.
+    """
     files = lines.select("file_name").distinct()
     n = files.count()
     if n == 0:
         return None
-    row = files.orderBy("file_name").limit((n + 1) // 2).agg(F.max("file_name")).first()
-    return row[0]
+    if n > MEDIAN_SAMPLE:
+        files = files.sample(fraction=min(1.0, 2.0 * MEDIAN_SAMPLE / n), seed=17)
+    names = sorted(r[0] for r in files.limit(4 * MEDIAN_SAMPLE).collect())
+    return names[(len(names) - 1) // 2] if names else None
 
 
 def merge_word_counts(spark: SparkSession, folder: str, split_file: str | None = None) -> DataFrame:
