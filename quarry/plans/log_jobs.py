@@ -19,7 +19,7 @@ from quarry.operators import aggregates as A
 from quarry.operators.ranking import arg_min, rank_all, top_k
 from quarry.operators.sketches import heavy_hitters
 from quarry.operators.text import matching_line_counts
-from quarry.plans.common import access_log, attach, strip_sql, tokens_sql
+from quarry.plans.common import access_log, strip_sql, tokens_sql
 from quarry.sources import fresh_dir, read_table
 
 ACCESS_LOG_SQL = f"""
