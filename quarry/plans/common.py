@@ -24,7 +24,7 @@ from quarry.sources import read_table
 # and is numbered by a single task.
 LINE_BITS = 16
 
-# DuckDB spellings of the shared expressions, used by the reference SQL.
+# DuckDB spellings of the shared expressions, used by the expected-result SQL.
 TOKENS_SQL = (
     "(CASE WHEN {c} = '' THEN [''] WHEN rtrim({c}, ' ') = '' THEN []::VARCHAR[] "
     "ELSE string_split(rtrim({c}, ' '), ' ') END)"
