@@ -70,6 +70,23 @@ SELECT row_number() OVER (ORDER BY file_name, line_no) - 1 AS line_index,
 FROM text_lines
 """
 
+DUPLICATE_WORDS_PER_LINE_SQL = f"""
+SELECT row_number() OVER (ORDER BY file_name, line_no) - 1 AS line_index,
+       CAST(len(t) AS INTEGER) AS n_words, d AS duplicates, CAST(len(d) AS INTEGER) AS n_duplicates
+FROM (SELECT file_name, line_no, t,
+             list_filter(t, lambda x, i: len(list_filter(t[1:i - 1], lambda y: y = x)) = 1) AS d
+      FROM (SELECT file_name, line_no, {TOKENS} AS t FROM text_lines))
+"""
+
+MERGE_WORD_COUNTS_SQL = f"""
+WITH files AS (SELECT DISTINCT file_name FROM text_lines),
+split AS (SELECT file_name AS s FROM files ORDER BY file_name
+          LIMIT 1 OFFSET (SELECT (count(*) - 1) // 2 FROM files)),
+w AS (SELECT file_name <= (SELECT s FROM split) AS in_a, unnest({TOKENS}) AS word FROM text_lines)
+SELECT word, count(*) FILTER (WHERE in_a) AS n_a, count(*) FILTER (WHERE NOT in_a) AS n_b, count(*) AS n
+FROM w GROUP BY word
+"""
+
 LINES_CONTAINING_TEXT_SQL = "SELECT file_name, line_no, line FROM text_lines WHERE contains(line, 'are')"
 
 LINES_WITH_TOKEN_SQL = f"SELECT file_name, line_no, line FROM text_lines WHERE list_contains({TOKENS}, 'are')"
