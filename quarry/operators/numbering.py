@@ -77,9 +77,12 @@ def run_starts(
 def expand_runs(starts: DataFrame, n: str = "n", name: str = "pos", spread: int | None = None) -> DataFrame:
     """One row per copy of each key, with positions ``_start .. _start + n - 1``.
 
-    Runs are first cut into pieces of at most :data:`RUN_PIECE` rows and the
-    small piece table is hash-spread over ``spread`` partitions, so a key with
-    a huge count is generated by many tasks rather than one.
+    Runs are first cut into pieces of at most :data:`RUN_PIECE` rows. The
+    small piece table is range-partitioned on its first position over
+    ``spread`` partitions and sorted, so a key with a huge count is generated
+    by many tasks, and partition i holds positions below those of partition
+    i + 1: the generated rows come out globally sorted by position without a
+    sort of the generated rows themselves.
     """
     spark = starts.sparkSession
     if spread is None:
@@ -88,7 +91,8 @@ def expand_runs(starts: DataFrame, n: str = "n", name: str = "pos", spread: int
         starts.withColumn("_piece", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col(n) - 1) / RUN_PIECE).cast("bigint"))))
         .withColumn("_from", F.col("_start") + F.col("_piece") * RUN_PIECE)
         .withColumn("_len", F.least(F.lit(RUN_PIECE), F.col(n) - F.col("_piece") * RUN_PIECE))
-        .repartition(spread, "_from")
+        .repartitionByRange(spread, "_from")
+        .sortWithinPartitions("_from")
     )
     return (
         pieces.withColumn("_step", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_len").cast("bigint") - 1)))
