@@ -204,3 +204,13 @@ def test_plans_stay_in_the_jvm(spark, small):
     plan = text_jobs.read_text_lines(spark, small)._jdf.queryExecution().executedPlan().toString()
     # the only single-partition exchange is over the small bucket-count table
     assert plan.count("SinglePartition") <= 1
+
+
+def test_ranking_every_word_matches_a_global_rank(spark, odd):
+    from tests.oracle import assert_matches, duck
+
+    sql = (
+        "SELECT CAST(row_number() OVER (ORDER BY n DESC, word) AS INTEGER) AS rank, word, n "
+        f"FROM ({text_jobs.NON_STOP_WORD_COUNTS_SQL})"
+    )
+    assert_matches(text_jobs.top_words(spark, odd, k=None), duck(odd), sql)
