@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.numbering import index_rows
+from quarry.sources.workspace import fresh_dir
 
 
 def top_k(
@@ -52,11 +53,44 @@ def top_k_per_group(
 
 
 def rank_all(df: DataFrame, order_by: Sequence[Column], rank: str = "rank", group_by: Sequence[str] = ()) -> DataFrame:
-    """1-based ``rank`` of every row within ``group_by`` in ``order_by`` order (a total order)."""
+    """1-based ``rank`` of every row within ``group_by`` in ``order_by`` order (a total order).
+
+    With groups this is a partitioned window. Without, the table is ranked by
+    :func:`global_rank`, so no single task sees the whole table.
+    """
+    if not group_by:
+        return global_rank(df, order_by, rank)
     w = Window.partitionBy(*group_by).orderBy(*order_by)
     return df.withColumn(rank, F.row_number().over(w).cast("int"))
 
 
+def global_rank(df: DataFrame, order_by: Sequence[Column], rank: str = "rank", partitions: int | None = None) -> DataFrame:
+    """1-based ``rank`` of every row in ``order_by`` order (a total order), computed in parallel.
+
+    The table is range-partitioned on the order and written with its
+    partition index, which fixes the sampled range bounds once; a partition
+    holds only rows that sort after every row of the partitions before it.
+    Per-partition row counts (at most ``partitions`` rows, so a proven size
+    for a broadcast) are prefix-summed, and each partition numbers its own
+    rows.
+    """
+    spark = df.sparkSession
+    if partitions is None:
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = fresh_dir(spark, "ranked")
+    df.repartitionByRange(partitions, *order_by).withColumn("_part", F.spark_partition_id()).write.parquet(path)
+    placed = spark.read.parquet(path)
+    counts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    within = Window.partitionBy("_part").orderBy(*order_by)
+    return (
+        placed.join(F.broadcast(offsets), "_part")
+        .withColumn(rank, (F.col("_off") + F.row_number().over(within)).cast("int"))
+        .drop("_part", "_off")
+    )
+
+
 def arg_max(df: DataFrame, score: str, order_by: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The row with the greatest ``score``; on a tie the last in ``order_by`` order wins.
 
