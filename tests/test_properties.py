@@ -214,3 +214,14 @@ def test_ranking_every_word_matches_a_global_rank(spark, odd):
         f"FROM ({text_jobs.NON_STOP_WORD_COUNTS_SQL})"
     )
     assert_matches(text_jobs.top_words(spark, odd, k=None), duck(odd), sql)
+
+
+def _scan_line(df) -> str:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return next(line for line in plan.splitlines() if "FileScan" in line)
+
+
+def test_filters_and_columns_reach_the_scan(spark, small):
+    assert "StringStartsWith(line,ERROR)" in _scan_line(log_jobs.error_messages(spark, small))
+    assert "StringContains(line,are)" in _scan_line(text_jobs.lines_containing_text(spark, small))
+    assert "ReadSchema: struct<line:string>" in _scan_line(text_jobs.word_count(spark, small))
