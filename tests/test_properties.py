@@ -140,6 +140,8 @@ def test_samplers(spark, odd):
     assert lo <= a.count() <= hi
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, number_jobs.sample_fraction(spark, odd, seed=7).collect()))
     assert number_jobs.sample_fraction(spark, odd, fraction=1.0).count() == n
+    report = number_jobs.number_sample_report(spark, odd, seed=11)
+    assert report.columns == ["value"] and lo <= report.count() <= hi
     assert number_jobs.sample_fraction(spark, odd, fraction=0.0).count() == 0
     r = number_jobs.sample_with_replacement(spark, odd, fraction=0.5, seed=3).count()
     assert abs(r - 0.5 * n) <= 5 * math.sqrt(0.5 * n) + 1
