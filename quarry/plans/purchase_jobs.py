@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import aggregates as A
+from quarry.operators.columns import scale
 from quarry.operators.ordering import first_n
 from quarry.operators.ranking import rank_all, top_k
 from quarry.operators.sketches import approx_distinct
@@ -159,7 +160,7 @@ def min_max_price_per_product(spark: SparkSession, folder: str) -> DataFrame:
 def discount_prices(spark: SparkSession, folder: str, factor: float = 0.9) -> DataFrame:
     """Catalogue prices times ``factor`` as doubles; a null price stays null."""
     prices = read_table(spark, folder, "price_list")
-    return prices.select("item", (F.col("price").cast("double") * F.lit(float(factor))).alias("discounted"))
+    return scale(prices, "price", factor, name="discounted").select("item", "discounted")
 
 
 def _quarantine_view(spark: SparkSession, folder: str) -> DataFrame:

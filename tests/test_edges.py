@@ -196,3 +196,37 @@ def test_missing_parent_is_reported(spark):
     df = spark.createDataFrame([(1, 1, None, "branch", 1), (1, 2, 9, "leaf", 1)], "tree_id long, node_id long, parent_id long, kind string, value long")
     with pytest.raises(ValueError, match="missing parent"):
         node_levels(df)
+
+
+def test_tokenising_example(spark):
+    df = spark.createDataFrame([("line1 word1",), ("line2 word2 word1",), ("line3 word3 word4",), ("line4 word1",)], "line string")
+    assert T.tokenize_lines(df).first()["tokens"] == ["line1", "word1"]
+    words = [r["word"] for r in T.explode_words(df).collect()]
+    assert words[:3] == ["line1", "word1", "line2"]
+
+
+def test_discount_example(spark):
+    from quarry.operators.columns import scale
+
+    prices = spark.createDataFrame([(f"Item{i + 1}", p) for i, p in enumerate([100, 70, 80, 90, 50, 60, 40, 20])], "item string, price int")
+    got = [r["price"] for r in scale(prices, "price", 0.9).collect()]
+    assert got == pytest.approx([90.0, 63.0, 72.0, 81.0, 45.0, 54.0, 36.0, 18.0])
+    as_map = prices.groupBy().agg(F.map_from_entries(F.collect_list(F.struct("item", "price"))).alias("m"))
+    scaled = scale(as_map, "m", 0.9).first()["m"]
+    assert scaled["Item2"] == pytest.approx(63.0)
+
+
+def test_keep_first_example(spark):
+    df = spark.createDataFrame([(1, "Hello"), (2, "How"), (3, "Scala"), (4, "Java"), (5, "How")], "pos int, word string")
+    got = [(r["word"], r["pos"]) for r in O.distinct_keep_first(df, ["word"], ["pos"]).collect()]
+    assert got == [("Hello", 1), ("How", 2), ("Scala", 3), ("Java", 4)]
+
+
+def test_sampling_all_of_one_to_nine(spark):
+    from quarry.operators import sampling as S
+
+    df = spark.range(1, 10).toDF("value")
+    assert sorted(r[0] for r in S.sample_fraction(df, 1.0, seed=3).collect()) == list(range(1, 10))
+    again = sorted(r[0] for r in S.sample_with_replacement(df, 2.0, seed=5).collect())
+    assert again == sorted(r[0] for r in S.sample_with_replacement(df, 2.0, seed=5).collect())
+    assert set(again) <= set(range(1, 10))
