@@ -230,3 +230,13 @@ def test_sampling_all_of_one_to_nine(spark):
     again = sorted(r[0] for r in S.sample_with_replacement(df, 2.0, seed=5).collect())
     assert again == sorted(r[0] for r in S.sample_with_replacement(df, 2.0, seed=5).collect())
     assert set(again) <= set(range(1, 10))
+
+
+def test_map_and_array_forms(spark):
+    from quarry.operators.columns import array_extremes, array_keep_first, merge_map_sums
+
+    df = spark.createDataFrame([({1: 9, 2: 20}, {1: 11, 4: 15, 2: 11})], "a map<int,int>, b map<int,int>")
+    assert df.select(merge_map_sums("a", "b")).first()[0] == {1: 20, 2: 31, 4: 15}
+    arr = spark.createDataFrame([([25.5, 88.9, 14.2, 19.9, 6.1], ["Hello", "How", "Scala", "Java", "How"])], "x array<double>, w array<string>")
+    assert tuple(arr.select(*array_extremes("x")).first()) == (6.1, 88.9)
+    assert arr.select(array_keep_first("w")).first()[0] == ["Hello", "How", "Scala", "Java"]
