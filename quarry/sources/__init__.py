@@ -7,6 +7,8 @@ from quarry.sources.files import (
     read_records,
     read_records_tolerant,
     read_text_files,
+    stage_document_table,
+    stage_line_table,
     write_by_key,
 )
 from quarry.sources.tables import read_table
@@ -23,6 +25,8 @@ __all__ = [
     "read_table",
     "read_text_files",
     "remove_own_dir",
+    "stage_document_table",
+    "stage_line_table",
     "work_root",
     "write_by_key",
 ]
