@@ -227,3 +227,24 @@ def test_filters_and_columns_reach_the_scan(spark, small):
     assert "StringStartsWith(line,ERROR)" in _scan_line(log_jobs.error_messages(spark, small))
     assert "StringContains(line,are)" in _scan_line(text_jobs.lines_containing_text(spark, small))
     assert "ReadSchema: struct<line:string>" in _scan_line(text_jobs.word_count(spark, small))
+
+
+def test_keyed_samplers_ignore_partitioning(spark, odd):
+    valid = number_jobs.valid_numbers(spark, odd)
+    # a made-up unique key per row: position plus a copy number among repeats
+    w = Window.partitionBy("file_name", "line_no").orderBy("value")
+    keyed = valid.withColumn("copy", F.row_number().over(w))
+    key = F.concat_ws(":", "file_name", "line_no", "copy")
+    n = keyed.count()
+    a = S.sample_with_replacement(keyed, 0.5, seed=9, key=key)
+    b = S.sample_with_replacement(keyed.repartition(7), 0.5, seed=9, key=key)
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    assert abs(a.count() - 0.5 * n) <= 5 * math.sqrt(0.5 * n) + 1
+    c = S.sample_n(keyed, 50, seed=4, key=key)
+    d = S.sample_n(keyed.repartition(5), 50, seed=4, key=key)
+    assert c.count() == 50 and sorted(map(tuple, c.collect())) == sorted(map(tuple, d.collect()))
+
+
+def test_poisson_thresholds_form_a_cdf():
+    t = S.poisson_thresholds(0.5)
+    assert t == sorted(t) and abs(t[0] - math.exp(-0.5)) < 1e-12 and 1 - t[-1] < 1e-12
