@@ -102,3 +102,35 @@ def test_purchase_and_log_fields(spark, lines):
         toks = java_split(java_trim(s).lower())
         assert r["client"] == (toks[0] if toks else None), s
         assert r["status"] == (toks[8] if len(toks) > 8 else None), s
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_numbering_and_frames_on_random_tables(spark, seed):
+    from pyspark.sql import functions as F
+
+    from quarry.operators.frames import frame_sums
+    from quarry.operators.numbering import index_rows
+
+    rnd = random.Random(seed)
+    rows = []
+    for g in range(3):
+        keys = rnd.sample(range(-500, 500), rnd.randint(0, 60))
+        rows += [(g, k, rnd.randint(-9, 9)) for k in keys]
+    df = spark.createDataFrame(rows, "g int, k int, v int")
+    bits = rnd.randint(0, 4)
+    numbered = index_rows(df, [F.col("k")], {"b": F.shiftright(F.col("k"), bits)}, name="pos", group_by=["g"])
+    got = {(r["g"], r["k"]): r["pos"] for r in numbered.collect()}
+    want = {}
+    for g in range(3):
+        for i, k in enumerate(sorted(k for gg, k, _ in rows if gg == g)):
+            want[(g, k)] = i
+    assert got == want
+    width = rnd.randint(1, 5)
+    sums = frame_sums(numbered, "pos", "v", width=width, group_by=["g"], bucket_size=rnd.randint(1, 6))
+    got_sums = {(r["g"], r["pos"]): r["window_sum"] for r in sums.collect()}
+    want_sums = {}
+    for g in range(3):
+        vals = [v for _, v in sorted((k, v) for gg, k, v in rows if gg == g)]
+        for p in range(len(vals) - width + 1):
+            want_sums[(g, p)] = sum(vals[p : p + width])
+    assert got_sums == want_sums
