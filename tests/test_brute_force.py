@@ -134,3 +134,62 @@ def test_numbering_and_frames_on_random_tables(spark, seed):
         for p in range(len(vals) - width + 1):
             want_sums[(g, p)] = sum(vals[p : p + width])
     assert got_sums == want_sums
+
+
+@pytest.mark.parametrize("seed", [5, 6])
+def test_tree_levels_on_random_forests(spark, seed):
+    from quarry.operators.hierarchy import node_levels, tree_metrics
+
+    rnd = random.Random(seed)
+    rows = []
+    for tree in range(6):
+        n = rnd.choice([1, 2, 5, 40, 300])
+        shape = rnd.choice(["chain", "bushy", "random"])
+        if n == 1 and rnd.random() < 0.5:
+            rows.append((tree, 1, None, "empty", None))
+            continue
+        for node in range(1, n + 1):
+            if node == 1:
+                parent = None
+            elif shape == "chain":
+                parent = node - 1
+            elif shape == "bushy":
+                parent = 1 + (node - 2) // 8
+            else:
+                parent = rnd.randint(1, node - 1)
+            rows.append((tree, node, parent, rnd.choice(["branch", "leaf"]), rnd.randint(-5, 9)))
+    rows += rnd.sample(rows, len(rows) // 10)  # repeated deliveries
+    df = spark.createDataFrame(rows, "tree_id long, node_id long, parent_id long, kind string, value long")
+    levels = {(r["tree_id"], r["node_id"]): r["level"] for r in node_levels(df).collect()}
+    parent = {(t, n): p for t, n, p, _, _ in rows}
+
+    def level(t, n):
+        d = 1
+        while parent[(t, n)] is not None:
+            n = parent[(t, n)]
+            d += 1
+        return d
+
+    assert levels == {key: level(*key) for key in parent}
+    metrics = {r["tree_id"]: r for r in tree_metrics(node_levels(df)).collect()}
+    for t in {t for t, _ in parent}:
+        nodes = {(n, k, v) for tt, n, _, k, v in rows if tt == t}
+        real = [(n, k, v) for n, k, v in nodes if k != "empty"]
+        depth = max((level(t, n) for n, _, _ in real), default=0)
+        assert metrics[t]["depth"] == depth
+        assert metrics[t]["branch_height"] == max((level(t, n) for n, k, _ in real if k == "branch"), default=0)
+        assert metrics[t]["total"] == sum(v for _, _, v in real)
+        assert metrics[t]["leaf_total"] == sum(v for _, k, v in real if k == "leaf")
+
+
+def test_global_rank_on_a_random_table(spark):
+    from pyspark.sql import functions as F
+
+    from quarry.operators.ranking import global_rank
+
+    rnd = random.Random(8)
+    rows = [(f"k{i:04d}", rnd.choice([1, 1, 1, 2, 3, 50])) for i in range(700)]
+    df = spark.createDataFrame(rows, "key string, n int")
+    got = {r["key"]: r["rank"] for r in global_rank(df, [F.col("n").desc(), F.col("key")], partitions=5).collect()}
+    want = {k: i + 1 for i, (k, _) in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])))}
+    assert got == want
