@@ -21,6 +21,12 @@ from quarry.sources.workspace import fresh_dir, remove_own_dir
 MAX_ROUNDS = 64
 # Jump pointer given to a node whose pointer named no existing node.
 MISSING = -(2**63)
+# A target referred to by at least this many moving nodes (and by at least
+# 1 / MAX_HOT_TARGETS of them) is looked up by broadcast, not by shuffle.
+HOT_MIN = 1 << 16
+MAX_HOT_TARGETS = 100_000
+# Doubling steps per written round when no target can be hot.
+PLAIN_STEPS = 2
 
 
 def distinct_nodes(nodes: DataFrame) -> DataFrame:
@@ -28,11 +34,16 @@ def distinct_nodes(nodes: DataFrame) -> DataFrame:
     return nodes.dropDuplicates(["tree_id", "node_id"])
 
 
-def _double(state: DataFrame) -> DataFrame:
+def _double(state: DataFrame, bar: int | None) -> DataFrame:
     """One pointer-doubling step: every moving node jumps to its target's target.
 
     A pointer naming no node of its tree becomes :data:`MISSING`, which the
-    round checks report.
+    round checks report. Many nodes can point at one target (in a bushy
+    tree, all nodes some distance below it), so when ``bar`` is given,
+    targets referred to by at least ``bar`` moving nodes are looked up
+    through a broadcast of their rows, and only the remaining pointers take
+    the shuffle join. With ``bar >= moving / MAX_HOT_TARGETS`` at most
+    :data:`MAX_HOT_TARGETS` targets can be hot, which bounds the broadcast.
     """
     target = state.select(
         "tree_id",
@@ -42,7 +53,20 @@ def _double(state: DataFrame) -> DataFrame:
         F.lit(True).alias("found"),
     )
     moving = state.filter(F.col("jump").isNotNull() & (F.col("jump") != MISSING))
-    stepped = moving.join(target, ["tree_id", "jump"], "left").select(
+    if bar is None:
+        joined = moving.join(target, ["tree_id", "jump"], "left")
+    else:
+        refs = moving.groupBy("tree_id", "jump").agg(F.count(F.lit(1)).alias("_refs"))
+        hot = refs.filter(F.col("_refs") >= bar).select("tree_id", "jump")
+        hot_targets = target.join(F.broadcast(hot), ["tree_id", "jump"], "left_semi")
+        via_hot = moving.join(F.broadcast(hot), ["tree_id", "jump"], "left_semi").join(
+            F.broadcast(hot_targets), ["tree_id", "jump"], "left"
+        )
+        via_shuffle = moving.join(F.broadcast(hot), ["tree_id", "jump"], "left_anti").join(
+            target, ["tree_id", "jump"], "left"
+        )
+        joined = via_hot.unionByName(via_shuffle)
+    stepped = joined.select(
         "tree_id",
         "node_id",
         F.when(F.col("found").isNull(), F.lit(MISSING)).otherwise(F.col("next_jump")).alias("jump"),
@@ -66,7 +90,7 @@ def _write_round(state: DataFrame, path: str) -> dict:
     return obs.get
 
 
-def node_levels(nodes: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def node_levels(nodes: DataFrame, max_rounds: int = MAX_ROUNDS, hot_min: int = HOT_MIN) -> DataFrame:
     """Level of every distinct node: 1 at a root, one more than its parent's.
 
     Returns ``tree_id, node_id, level, kind, value``. Raises if a parent id
@@ -74,6 +98,7 @@ def node_levels(nodes: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     within ``max_rounds`` rounds (a cycle). Each written round applies two
     doubling steps, so the jump distance grows fourfold per round; the
     round's checks are observed during its write, so a round is one job.
+    ``hot_min`` is the smallest referrer count that makes a target hot.
     """
     spark = nodes.sparkSession
     base = distinct_nodes(nodes).select("tree_id", "node_id", "parent_id", "kind", "value")
@@ -97,7 +122,16 @@ def node_levels(nodes: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
             break
         state = spark.read.parquet(path)
         next_path = fresh_dir(spark, "levels")
-        check = _write_round(_double(_double(state)), next_path)
+        # No target can reach the hot bar while fewer nodes than the bar
+        # still move; then two plain steps share one written round.
+        bar = max(hot_min, -(-check["moving"] // MAX_HOT_TARGETS))
+        if check["moving"] < bar:
+            step = state
+            for _ in range(PLAIN_STEPS):
+                step = _double(step, None)
+        else:
+            step = _double(state, bar)
+        check = _write_round(step, next_path)
         remove_own_dir(spark, path)
         path = next_path
     else:
