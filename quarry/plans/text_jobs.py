@@ -14,11 +14,9 @@ from pyspark.sql import functions as F
 
 from quarry.operators import text as T
 from quarry.operators.combine import merge_counts
-from quarry.operators.numbering import index_rows
-from quarry.operators.ranking import top_k, top_k_per_group
+from quarry.operators.ranking import global_rank, top_k, top_k_per_group
 from quarry.operators.sketches import approx_distinct
 from quarry.plans.common import (
-    LINE_BITS,
     attach,
     file_order_index,
     stopwords,
@@ -270,20 +268,17 @@ def top_words(spark: SparkSession, folder: str, k: int | None = 20) -> DataFrame
 def first_occurrence_words(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct tokens numbered by their first occurrence in file order, then line position.
 
-    Each word's first position is a map-side-combined minimum; the distinct
-    words are then numbered by that position with bucketed numbering.
+    Each word's first position is a map-side-combined minimum. The distinct
+    words are then ranked by that position with a range-partitioned global
+    rank: most of a vocabulary first appears early in a corpus, so buckets
+    of line numbers would put most words in the first bucket.
     """
     words = T.explode_words(text_lines(spark, folder), keep=["file_name", "line_no"])
     first = words.groupBy("word").agg(F.min(F.struct("file_name", "line_no", "pos")).alias("k")).select(
         "word", F.col("k.file_name").alias("file_name"), F.col("k.line_no").alias("line_no"), F.col("k.pos").alias("pos")
     )
-    ranked = index_rows(
-        first,
-        [F.col("file_name"), F.col("line_no"), F.col("pos")],
-        {"_file": F.col("file_name"), "_block": F.shiftright(F.col("line_no"), LINE_BITS)},
-        name="first_pos",
-    )
-    return ranked.select("word", "first_pos")
+    ranked = global_rank(first, [F.col("file_name"), F.col("line_no"), F.col("pos")], rank="_rank")
+    return ranked.select("word", (F.col("_rank") - 1).cast("bigint").alias("first_pos"))
 
 
 def top_words_per_file(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
