@@ -64,7 +64,13 @@ def rank_all(df: DataFrame, order_by: Sequence[Column], rank: str = "rank", grou
     return df.withColumn(rank, F.row_number().over(w).cast("int"))
 
 
-def global_rank(df: DataFrame, order_by: Sequence[Column], rank: str = "rank", partitions: int | None = None) -> DataFrame:
+def global_rank(
+    df: DataFrame,
+    order_by: Sequence[Column],
+    rank: str = "rank",
+    partitions: int | None = None,
+    rank_type: str = "int",
+) -> DataFrame:
     """1-based ``rank`` of every row in ``order_by`` order (a total order), computed in parallel.
 
     The table is range-partitioned on the order and written with its
@@ -72,7 +78,8 @@ def global_rank(df: DataFrame, order_by: Sequence[Column], rank: str = "rank", p
     holds only rows that sort after every row of the partitions before it.
     Per-partition row counts (at most ``partitions`` rows, so a proven size
     for a broadcast) are prefix-summed, and each partition numbers its own
-    rows.
+    rows. ``rank_type`` is ``int`` by default; pass ``bigint`` for tables
+    that can exceed 2**31 rows.
     """
     spark = df.sparkSession
     if partitions is None:
@@ -86,7 +93,7 @@ def global_rank(df: DataFrame, order_by: Sequence[Column], rank: str = "rank", p
     within = Window.partitionBy("_part").orderBy(*order_by)
     return (
         placed.join(F.broadcast(offsets), "_part")
-        .withColumn(rank, (F.col("_off") + F.row_number().over(within)).cast("int"))
+        .withColumn(rank, (F.col("_off") + F.row_number().over(within)).cast(rank_type))
         .drop("_part", "_off")
     )
 

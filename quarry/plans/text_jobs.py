@@ -277,7 +277,7 @@ def first_occurrence_words(spark: SparkSession, folder: str) -> DataFrame:
     first = words.groupBy("word").agg(F.min(F.struct("file_name", "line_no", "pos")).alias("k")).select(
         "word", F.col("k.file_name").alias("file_name"), F.col("k.line_no").alias("line_no"), F.col("k.pos").alias("pos")
     )
-    ranked = global_rank(first, [F.col("file_name"), F.col("line_no"), F.col("pos")], rank="_rank")
+    ranked = global_rank(first, [F.col("file_name"), F.col("line_no"), F.col("pos")], rank="_rank", rank_type="bigint")
     return ranked.select("word", (F.col("_rank") - 1).cast("bigint").alias("first_pos"))
 
 
