@@ -21,7 +21,7 @@ SLICE_BYTES = 4 << 20
 
 def map_arrow(df: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
     """``df.mapInArrow`` with this package importable in the Python workers."""
-    _ship_package(df.sparkSession.sparkContext)
+    ship_package(df.sparkSession.sparkContext)
     return df.mapInArrow(function, schema)
 
 
@@ -30,7 +30,7 @@ def extended(df: DataFrame, added: dict[str, DataType]) -> StructType:
     return StructType([*df.schema.fields, *(StructField(name, kind) for name, kind in added.items())])
 
 
-def _ship_package(context: SparkContext) -> None:
+def ship_package(context: SparkContext) -> None:
     """Send the package's sources to the executors, once per application."""
     name = f"{quarry.__name__}-{context.applicationId}.zip"
     if any(name in file for file in context._python_includes):

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import packing, sentence_pieces, simhash, token_files
+from quarry.llm import chat, line_chunks, packing, quality_rules, sentence_pieces, simhash, token_files, vector_search
 from quarry.sources.tables import read_table
 from quarry.sources.workspace import fresh_dir, materialize
 
@@ -66,3 +66,34 @@ def group_table(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id`` of documents: 4-word shingles, links of at most 4 bits."""
     prints = simhash.fingerprints(docs.select("doc_id", "text")).drop("text")
     return simhash.near_groups(materialize(prints, "prints"))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations and digest what their texts and loss spans hold, read back from the output."""
+    turn_text = F.transform(chat.read_turns(F.col("formatted")), lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    read = chat.format_conversations(turns).withColumns({"_turns": turn_text, "_masked": chat.masked_text(F.col("formatted"), F.col("loss_spans"))})
+    return read.select(
+        "conv_id",
+        F.size("_turns").cast("bigint").alias("n_turns"),
+        F.sha2(F.array_join("_turns", ""), 256).alias("turns_sha256"),
+        F.length("_masked").cast("bigint").alias("loss_chars"),
+        F.sha2("_masked", 256).alias("loss_sha256"),
+        F.length("formatted").cast("bigint").alias("formatted_chars"),
+    )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that an earlier document holds too."""
+    return line_chunks.remove_repeated_passages(read_table(spark, folder, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and verdict of the quality rules for every document."""
+    judged = quality_rules.judge(read_table(spark, folder, "documents"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten largest integer inner products of every hundredth vector with all others."""
+    scaled = read_table(spark, folder, "embeddings").select("vec_id", vector_search.whole_numbers(F.col("embedding")).alias("vector"))
+    return vector_search.largest_products(scaled.filter("vec_id % 100 = 0"), scaled)
