@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import chat, line_chunks, packing, quality_rules, sentence_pieces, simhash, token_files, vector_search
+from quarry.llm import chat, line_chunks, packing, quality_model, quality_rules, sentence_pieces, simhash, token_files, toxicity, vector_search
+from quarry.llm.labels import held_out
 from quarry.sources.tables import read_table
 from quarry.sources.workspace import fresh_dir, materialize
 
@@ -63,8 +64,11 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def group_table(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``fingerprint`` and ``component_id`` of documents: 4-word shingles, links of at most 4 bits."""
-    prints = simhash.fingerprints(docs.select("doc_id", "text")).drop("text")
+    """Near-duplicate groups of documents: 4-word shingles, links of at most 4 bits.
+
+    Has ``doc_id``, ``text_hash``, ``fingerprint``, ``component_id`` and ``component_print``.
+    """
+    prints = simhash.fingerprints(docs.select("doc_id", "text")).withColumn("text_hash", F.xxhash64("text")).drop("text")
     return simhash.near_groups(materialize(prints, "prints"))
 
 
@@ -97,3 +101,22 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten largest integer inner products of every hundredth vector with all others."""
     scaled = read_table(spark, folder, "embeddings").select("vec_id", vector_search.whole_numbers(F.col("embedding")).alias("vector"))
     return vector_search.largest_products(scaled.filter("vec_id % 100 = 0"), scaled)
+
+
+def scored_documents(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
+    """Scores of all documents with the decision that ``threshold`` makes."""
+    return docs.select("doc_id", held_out().alias("held_out"), score.alias("score"), (score >= threshold).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document by the additive model; 0.3 and more counts as good."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = quality_model.train(docs, read_table(spark, folder, "labels"))
+    return scored_documents(quality_model.score(docs, model), F.col("score"), 0.3)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document by the recurrent network; 0.5 and more counts as toxic."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = toxicity.train(docs, read_table(spark, folder, "labels"))
+    return scored_documents(toxicity.score(docs, model), F.col("score"), 0.5)

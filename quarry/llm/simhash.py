@@ -88,18 +88,19 @@ def majority_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def near_groups(df: DataFrame, distance: int = 4, fingerprint: str = "fingerprint", doc_id: str = "doc_id") -> DataFrame:
-    """Add ``component_id``: the smallest ``doc_id`` reachable over links of at most ``distance`` bits.
+    """Add the group of each document over links of at most ``distance`` bits.
 
-    Equal fingerprints are linked, so all copies of a text share one entry of
-    the index. Documents without a null id name their group; a group with
-    null ids alone has a null ``component_id``.
+    ``component_id`` is the smallest ``doc_id`` of the group, null if all its
+    ids are null, and ``component_print`` the smallest fingerprint. Equal
+    fingerprints are linked, so all copies of a text share one entry of the
+    index. Columns with these names are replaced.
     """
-    docs = df.drop("component_id")
+    docs = df.drop("component_id", "component_print")
     distinct = materialize(docs.groupBy(fingerprint).agg(F.min(doc_id).alias("_least")).withColumnRenamed(fingerprint, "_print"), "fingerprints")
     roots = connected_components(close_pairs(distinct.select("_print"), distance))
     rooted = distinct.join(roots, distinct["_print"] == roots["node"], "left").select("_print", "_least", F.coalesce("root", "_print").alias("_root"))
     least = rooted.groupBy("_root").agg(F.min("_least").alias("component_id"))
-    groups = rooted.join(least, "_root").select("_print", "component_id")
+    groups = rooted.join(least, "_root").select("_print", "component_id", F.col("_root").alias("component_print"))
     return docs.join(groups, docs[fingerprint] == groups["_print"]).drop("_print")
 
 
