@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.batches import ship_package
 
-LEAF = 64
+LEAF = 256
 CENTRES = 64
 NO_ID = np.iinfo(np.int64).min
 FOUND = ["query_id", "_query", "vec_id", "score"]
@@ -89,8 +89,9 @@ class Node(NamedTuple):
 def cover_tree(points: np.ndarray) -> tuple[np.ndarray, Node]:
     """An order of the points in which every node is a range, and the root.
 
-    Each level halves the covering radius. Points that the first
-    :data:`CENTRES` centres leave uncovered share one more child.
+    Each level halves the covering radius. Centres that would cover fewer than
+    :data:`LEAF` points get no node of their own; these points, and those that
+    :data:`CENTRES` centres leave uncovered, are dealt into leaves.
     """
     order: list[np.ndarray] = []
 
@@ -101,15 +102,21 @@ def cover_tree(points: np.ndarray) -> tuple[np.ndarray, Node]:
         if len(rows) <= LEAF or not radius:
             order.append(rows)
         else:
-            rest, at = rows, start
-            while len(rest):
-                near = np.ones(len(rest), bool) if len(children) == CENTRES else np.linalg.norm(points[rest] - points[rest[0]], axis=1) <= radius / 2
+            rest, at, scattered = rows, start, []
+            for _ in range(CENTRES):
+                near = np.linalg.norm(points[rest] - points[rest[0]], axis=1) <= radius / 2
                 part, rest = rest[near], rest[~near]
-                if len(part) == len(rows):
-                    order.append(part)
+                if LEAF <= len(part) < len(rows):
+                    children.append(build(part, at))
+                    at += len(part)
+                else:
+                    scattered.append(part)
+                if not len(rest):
                     break
-                children.append(build(part, at))
-                at += len(part)
+            loose = np.concatenate([*scattered, rest])
+            for i in range(0, len(loose), LEAF):
+                children.append(build(loose[i : i + LEAF], at))
+                at = children[-1].end
         return Node(centre, float(np.linalg.norm(centre)), radius, start, start + len(rows), tuple(children))
 
     root = build(np.arange(len(points)), 0)
@@ -146,10 +153,15 @@ def _search_block(query_ids: np.ndarray, numbers: np.ndarray, queries: np.ndarra
 
 def _compare(q: Node, v: Node, queries, vectors, query_ids, ids, scores, found) -> None:
     """Score all vectors of one leaf for all queries of another and keep the best."""
-    k, rows = scores.shape[1], slice(q.start, q.end)
-    products = queries[rows] @ vectors[v.start : v.end].T
-    products[query_ids[rows, None] == ids[None, v.start : v.end]] = -np.inf
-    merged = np.hstack([scores[rows], products])
-    names = np.hstack([found[rows], np.broadcast_to(ids[v.start : v.end], products.shape)])
-    best = np.lexsort((names, -merged), axis=1)[:, :k]
-    scores[rows], found[rows] = np.take_along_axis(merged, best, 1), np.take_along_axis(names, best, 1)
+    k, ids = scores.shape[1], ids[v.start : v.end]
+    products = queries[q.start : q.end] @ vectors[v.start : v.end].T
+    products[query_ids[q.start : q.end, None] == ids] = -np.inf
+    for row in np.flatnonzero((products >= scores[q.start : q.end, -1:]).any(1)):
+        own = q.start + row
+        better = np.flatnonzero(products[row] >= scores[own, -1])
+        if len(better) > 4 * k:
+            # No more than k of them can matter, but for ties with the kth.
+            better = better[products[row, better] >= np.partition(products[row, better], -k)[-k]]
+        merged, names = np.append(scores[own], products[row, better]), np.append(found[own], ids[better])
+        best = np.lexsort((names, -merged))[:k]
+        scores[own], found[own] = merged[best], names[best]
