@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-MAX_CHUNKS = 1_000_000
+MAX_CHUNKS = 500_000
 # Distinct chunks joined into one call of the tokenizer library.
 JOINED = 64
 
@@ -154,7 +154,8 @@ class ChunkTable(dict):
             first[np.cumsum(counts) - counts] = True
         rows = np.empty(len(words), np.int64)
         distinct = words.filter(pa.array(~first)).dictionary_encode()
-        known = np.fromiter(map(self.__getitem__, distinct.dictionary.to_pylist()), np.int64, len(distinct.dictionary))
+        named = distinct.dictionary.to_numpy(zero_copy_only=False).tolist()
+        known = np.fromiter(map(self.__getitem__, named), np.int64, len(named))
         rows[~first] = known[distinct.indices.to_numpy()]
         rows[first] = [self[" " + word] for word in words.filter(pa.array(first)).to_pylist()]
         return rows, counts

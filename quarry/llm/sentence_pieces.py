@@ -15,6 +15,9 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType
 from quarry.llm.batches import extended, list_array, map_arrow, text_slices
 from quarry.llm.chunk_table import load_pieces, pieces_table
 
+# Rows that are decoded before they are handed back, which bounds memory.
+DECODED_ROWS = 500
+
 
 def encode_pieces(df: DataFrame, model: str, text: str = "text", ids: str = "piece_ids") -> DataFrame:
     """Add ``ids``: the pieces of each text, without begin or end ids.
@@ -41,7 +44,7 @@ def decode_pieces(df: DataFrame, model: str, ids: str = "piece_ids", text: str =
 
     def decode(batches):
         processor = load_pieces(model)
-        for batch in batches:
+        for batch in (whole.slice(i, DECODED_ROWS) for whole in batches for i in range(0, whole.num_rows, DECODED_ROWS)):
             column = batch.column(ids)
             borders = column.offsets.to_numpy()
             sizes = np.where(column.is_valid().to_numpy(zero_copy_only=False), np.diff(borders), 0)
