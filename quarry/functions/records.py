@@ -15,7 +15,7 @@ from quarry.functions.text import _col, split_tokens, strip_control
 # An optional sign and ASCII digits: the only text accepted as a 32-bit integer.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 # A price: optional minus, digits, then optionally a point and one or two digits.
-PRICE_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+PRICE_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 PRICE_TYPE = "decimal(18,2)"
 
 
@@ -35,12 +35,12 @@ def purchase_fields(line: Column | str) -> dict[str, Column]:
     """``user``, ``product`` and ``price`` of a headerless ``user,product,price`` line.
 
     A purchase has exactly three comma-separated fields and a price that,
-    without surrounding white space, matches :data:`PRICE_PATTERN`; user and
+    without surrounding spaces, matches :data:`PRICE_PATTERN`; user and
     product are kept exactly as written. Other lines give three nulls and
     ``is_purchase`` false.
     """
     fields = F.split(_col(line), ",", -1)
-    price_text = strip_control(F.get(fields, 2))
+    price_text = F.trim(F.get(fields, 2))
     price = F.when(
         (F.size(fields) == 3) & price_text.rlike(PRICE_PATTERN), price_text.try_cast(PRICE_TYPE)
     )

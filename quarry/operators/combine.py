@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from quarry.sources.workspace import path_exists
 
 
 def merge_sum(left: DataFrame, right: DataFrame, key: str = "key", value: str = "value") -> DataFrame:
@@ -33,10 +34,10 @@ def merge_counts(left: DataFrame, right: DataFrame, key: str, n: str = "n", name
 class CounterStore:
     """A stored ``(key, value)`` counter table that batches are folded into once.
 
-    Each applied batch writes a new version of the table and then records
-    the batch id with that version in a ledger. A batch already in the
-    ledger is skipped, so a retried or repeated run changes nothing; a run
-    that stopped between the two writes simply redoes that batch.
+    All new batches together make one new version of the table, and then one
+    entry each in a ledger. Batches already in the ledger are left out, so a
+    retried or repeated run changes nothing; a run that stopped between the
+    two writes simply redoes its batches.
     """
 
     def __init__(self, spark: SparkSession, root: str, key: str = "key", value: str = "value"):
@@ -45,50 +46,39 @@ class CounterStore:
         self.key = key
         self.value = value
 
-    @property
-    def _ledger(self) -> str:
-        return f"{self.root}/applied"
-
-    def applied(self) -> DataFrame | None:
-        """The ledger: ``batch`` ids and the ``version`` folder each produced, or None."""
-        try:
-            return self.spark.read.parquet(self._ledger)
-        except AnalysisException:
-            return None
-
-    def _latest_version(self) -> tuple[set, str | None]:
-        ledger = self.applied()
-        if ledger is None:
-            return set(), None
-        rows = ledger.orderBy(F.col("seq").desc()).collect()
-        return {r["batch"] for r in rows}, (rows[0]["version"] if rows else None)
+    def applied(self) -> DataFrame:
+        """The ledger: ``batch`` ids, the ``version`` that holds them and its number ``seq``."""
+        schema = "batch bigint, version string, seq int"
+        if not path_exists(self.spark, f"{self.root}/applied"):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.root}/applied")
 
     def table(self) -> DataFrame:
         """The current counter table (empty before any batch)."""
-        _, version = self._latest_version()
-        if version is None:
+        latest = self.applied().orderBy(F.col("seq").desc()).first()
+        if latest is None:
             return self.spark.createDataFrame([], f"{self.key} bigint, {self.value} bigint")
-        return self.spark.read.parquet(version)
+        return self.spark.read.parquet(latest["version"])
 
     def apply(self, batch_id: int, updates: DataFrame) -> bool:
         """Fold one batch of ``(key, value)`` updates in; False if it was applied before."""
-        done, version = self._latest_version()
-        if batch_id in done:
+        if not self.applied().filter(F.col("batch") == batch_id).isEmpty():
             return False
-        current = self.table()
-        merged = merge_sum(current, updates, self.key, self.value)
-        target = f"{self.root}/versions/batch={batch_id}"
-        merged.write.mode("overwrite").parquet(target)
-        seq = len(done)
-        record = self.spark.createDataFrame(
-            [(int(batch_id), target, seq)], "batch bigint, version string, seq int"
-        )
-        record.write.mode("append").parquet(self._ledger)
+        ids = self.spark.createDataFrame([(int(batch_id),)], "batch bigint")
+        self._fold(updates, ids)
         return True
 
-    def apply_all(self, batches: DataFrame, batch_col: str = "batch", order: Sequence[int] | None = None) -> DataFrame:
-        """Apply every batch of a ``(batch, key, value)`` table in id order; return the table."""
-        ids = order if order is not None else [r[0] for r in batches.select(batch_col).distinct().orderBy(batch_col).collect()]
-        for b in ids:
-            self.apply(b, batches.filter(F.col(batch_col) == b).select(self.key, self.value))
+    def apply_all(self, batches: DataFrame, batch_col: str = "batch") -> DataFrame:
+        """Fold all new batches of a ``(batch, key, value)`` table in; return the table."""
+        rows = batches.select(F.col(batch_col).cast("bigint").alias("batch"), self.key, self.value)
+        fresh = rows.join(self.applied().select("batch"), "batch", "left_anti")
+        if not fresh.isEmpty():
+            self._fold(fresh, fresh.select("batch").distinct())
         return self.table()
+
+    def _fold(self, updates: DataFrame, ids: DataFrame) -> None:
+        """Write the next version with ``updates`` added, then record the batch ``ids``."""
+        seq = (self.applied().agg(F.max("seq")).first()[0] or 0) + 1
+        version = f"{self.root}/versions/{uuid.uuid4().hex}"
+        merge_sum(self.table(), updates, self.key, self.value).write.parquet(version)
+        ids.select("batch", F.lit(version).alias("version"), F.lit(seq).alias("seq")).write.mode("append").parquet(f"{self.root}/applied")

@@ -17,16 +17,10 @@ from pyspark.sql import functions as F
 
 from quarry.sources.workspace import fresh_dir, remove_own_dir
 
-# 2**64 levels is beyond any real tree; more rounds than this means a cycle.
-MAX_ROUNDS = 64
 # Jump pointer given to a node whose pointer named no existing node.
 MISSING = -(2**63)
-# A target referred to by at least this many moving nodes (and by at least
-# 1 / MAX_HOT_TARGETS of them) is looked up by broadcast, not by shuffle.
-HOT_MIN = 1 << 16
-MAX_HOT_TARGETS = 100_000
-# Doubling steps per written round when no target can be hot.
-PLAIN_STEPS = 2
+# Doubling steps per written round.
+STEPS = 2
 
 
 def distinct_nodes(nodes: DataFrame) -> DataFrame:
@@ -34,109 +28,70 @@ def distinct_nodes(nodes: DataFrame) -> DataFrame:
     return nodes.dropDuplicates(["tree_id", "node_id"])
 
 
-def _double(state: DataFrame, bar: int | None) -> DataFrame:
+def _double(state: DataFrame) -> DataFrame:
     """One pointer-doubling step: every moving node jumps to its target's target.
 
     A pointer naming no node of its tree becomes :data:`MISSING`, which the
-    round checks report. Many nodes can point at one target (in a bushy
-    tree, all nodes some distance below it), so when ``bar`` is given,
-    targets referred to by at least ``bar`` moving nodes are looked up
-    through a broadcast of their rows, and only the remaining pointers take
-    the shuffle join. With ``bar >= moving / MAX_HOT_TARGETS`` at most
-    :data:`MAX_HOT_TARGETS` targets can be hot, which bounds the broadcast.
+    round checks report. Many nodes can point at one target, as in a bushy
+    tree; adaptive execution splits such a join by itself.
     """
-    target = state.select(
-        "tree_id",
-        F.col("node_id").alias("jump"),
-        F.col("jump").alias("next_jump"),
-        F.col("dist").alias("next_dist"),
-        F.lit(True).alias("found"),
-    )
-    moving = state.filter(F.col("jump").isNotNull() & (F.col("jump") != MISSING))
-    if bar is None:
-        joined = moving.join(target, ["tree_id", "jump"], "left")
-    else:
-        refs = moving.groupBy("tree_id", "jump").agg(F.count(F.lit(1)).alias("_refs"))
-        hot = refs.filter(F.col("_refs") >= bar).select("tree_id", "jump")
-        hot_targets = target.join(F.broadcast(hot), ["tree_id", "jump"], "left_semi")
-        via_hot = moving.join(F.broadcast(hot), ["tree_id", "jump"], "left_semi").join(
-            F.broadcast(hot_targets), ["tree_id", "jump"], "left"
-        )
-        via_shuffle = moving.join(F.broadcast(hot), ["tree_id", "jump"], "left_anti").join(
-            target, ["tree_id", "jump"], "left"
-        )
-        joined = via_hot.unionByName(via_shuffle)
-    stepped = joined.select(
+    target = state.select("tree_id", F.col("node_id").alias("jump"), F.col("jump").alias("next_jump"), F.col("dist").alias("next_dist"))
+    moving = F.col("jump").isNotNull() & (F.col("jump") != MISSING)
+    stepped = state.filter(moving).join(target, ["tree_id", "jump"], "left").select(
         "tree_id",
         "node_id",
-        F.when(F.col("found").isNull(), F.lit(MISSING)).otherwise(F.col("next_jump")).alias("jump"),
+        F.when(F.col("next_dist").isNull(), F.lit(MISSING)).otherwise(F.col("next_jump")).alias("jump"),
         (F.col("dist") + F.coalesce(F.col("next_dist"), F.lit(0))).alias("dist"),
-        "kind",
-        "value",
     )
-    still = state.filter(F.col("jump").isNull() | (F.col("jump") == MISSING))
-    return still.unionByName(stepped)
+    return state.filter(~moving).unionByName(stepped)
 
 
 def _write_round(state: DataFrame, path: str) -> dict:
-    """Write one round and return, from the same job, how many nodes still
-    move and the first node whose parent is missing."""
+    """Write one round and return, from the same job, the number of nodes, the
+    longest distance of one that still moves and the first with a missing parent."""
     obs = Observation("levels")
+    moving = F.col("jump").isNotNull() & (F.col("jump") != MISSING)
     state.observe(
         obs,
-        F.count_if(F.col("jump").isNotNull() & (F.col("jump") != MISSING)).alias("moving"),
+        F.count(F.lit(1)).alias("nodes"),
+        F.max(F.when(moving, F.col("dist"))).alias("longest"),
         F.min(F.when(F.col("jump") == MISSING, F.struct("tree_id", "node_id"))).alias("orphan"),
     ).write.parquet(path)
     return obs.get
 
 
-def node_levels(nodes: DataFrame, max_rounds: int = MAX_ROUNDS, hot_min: int = HOT_MIN) -> DataFrame:
+def node_levels(nodes: DataFrame) -> DataFrame:
     """Level of every distinct node: 1 at a root, one more than its parent's.
 
     Returns ``tree_id, node_id, level, kind, value``. Raises if a parent id
-    names no node of the same tree, or if the links do not end at a root
-    within ``max_rounds`` rounds (a cycle). Each written round applies two
-    doubling steps, so the jump distance grows fourfold per round; the
-    round's checks are observed during its write, so a round is one job.
-    ``hot_min`` is the smallest referrer count that makes a target hot.
+    names no node of the same tree, or if the links run in a cycle, which
+    shows as soon as a node has moved further than there are nodes. Each
+    written round applies two doubling steps to ids and distances alone, and
+    the round's checks are observed during its write, so a round is one job.
     """
     spark = nodes.sparkSession
     base = distinct_nodes(nodes).select("tree_id", "node_id", "parent_id", "kind", "value")
     # jump: the node this one points at (null once its root is reached);
     # dist: edges from this node to jump, or to its root when jump is null.
-    state = base.select(
-        "tree_id",
-        "node_id",
-        F.col("parent_id").alias("jump"),
-        F.when(F.col("parent_id").isNull(), F.lit(0)).otherwise(F.lit(1)).cast("bigint").alias("dist"),
-        "kind",
-        "value",
-    )
+    parent = F.col("parent_id")
+    state = base.select("tree_id", "node_id", parent.alias("jump"), F.when(parent.isNull(), 0).otherwise(1).cast("bigint").alias("dist"))
     path = fresh_dir(spark, "levels")
     check = _write_round(state, path)
-    for _ in range(max_rounds):
-        if check["orphan"] is not None:
-            o = check["orphan"]
-            raise ValueError(f"tree {o['tree_id']}: node {o['node_id']} names a missing parent")
-        if check["moving"] == 0:
-            break
-        state = spark.read.parquet(path)
+    while check["orphan"] is None and check["longest"] is not None:
+        if check["longest"] > check["nodes"]:
+            raise ValueError("parent links do not reach a root: the table holds a cycle")
+        step = spark.read.parquet(path)
+        for _ in range(STEPS):
+            step = _double(step)
         next_path = fresh_dir(spark, "levels")
-        # No target can reach the hot bar while fewer nodes than the bar
-        # still move; then two plain steps share one written round.
-        bar = max(hot_min, -(-check["moving"] // MAX_HOT_TARGETS))
-        if check["moving"] < bar:
-            step = state
-            for _ in range(PLAIN_STEPS):
-                step = _double(step, None)
-        else:
-            step = _double(state, bar)
         check = _write_round(step, next_path)
         remove_own_dir(spark, path)
         path = next_path
-    else:
-        raise ValueError("parent links do not reach a root: the table holds a cycle")
-    return spark.read.parquet(path).select("tree_id", "node_id", (F.col("dist") + 1).alias("level"), "kind", "value")
+    if check["orphan"] is not None:
+        o = check["orphan"]
+        raise ValueError(f"tree {o['tree_id']}: node {o['node_id']} names a missing parent")
+    levels = spark.read.schema(state.schema).parquet(path).select("tree_id", "node_id", (F.col("dist") + 1).alias("level"))
+    return levels.join(base.drop("parent_id"), ["tree_id", "node_id"]).select("tree_id", "node_id", "level", "kind", "value")
 
 
 def tree_metrics(levels: DataFrame) -> DataFrame:

@@ -7,33 +7,21 @@ happens. Ranks are then numbered over at most k rows.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.numbering import index_rows
 from quarry.sources.workspace import fresh_dir
 
 
-def top_k(
-    df: DataFrame,
-    order_by: Sequence[Column],
-    k: int | None,
-    rank: str = "rank",
-    buckets: Mapping[str, Column] | None = None,
-) -> DataFrame:
-    """The first ``k`` rows in ``order_by`` order with a 1-based ``rank``.
+def top_k(df: DataFrame, order_by: Sequence[Column], k: int | None, rank: str = "rank") -> DataFrame:
+    """The first ``k`` rows in ``order_by`` order with a 1-based ``rank``; all rows with ``k=None``.
 
-    ``order_by`` must be a total order. With ``k=None`` every row is ranked;
-    that needs ``buckets`` coarsening the order (see
-    :func:`quarry.operators.numbering.index_rows`).
+    ``order_by`` must be a total order.
     """
     if k is None:
-        if buckets is None:
-            raise ValueError("ranking all rows needs order-preserving buckets")
-        ranked = index_rows(df, order_by, buckets, name="_pos")
-        return ranked.withColumn(rank, (F.col("_pos") + 1).cast("int")).drop("_pos")
+        return global_rank(df, order_by, rank)
     if k <= 0:
         return df.limit(0).withColumn(rank, F.lit(None).cast("int"))
     best = df.orderBy(*order_by).limit(k)

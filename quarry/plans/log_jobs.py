@@ -14,12 +14,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions import access_log_hour, split_tokens, tab_message
+from quarry.functions import access_log_fields, access_log_hour, split_tokens, strip_control, tab_message
 from quarry.operators import aggregates as A
 from quarry.operators.ranking import arg_min, rank_all, top_k
 from quarry.operators.sketches import heavy_hitters
 from quarry.operators.text import matching_line_counts
-from quarry.plans.common import access_log, strip_sql, tokens_sql
+from quarry.plans.common import access_log, attach, strip_sql, tokens_sql
 from quarry.sources import fresh_dir, read_table
 
 ACCESS_LOG_SQL = f"""
@@ -86,8 +86,8 @@ GROUP BY hour, status
 NOT_FOUND_PATHS_SQL = f"""
 SELECT path, n, n_clients, CAST(row_number() OVER (ORDER BY n DESC, path) AS INTEGER) AS rank
 FROM (SELECT t[7] AS path, count(*) AS n, count(DISTINCT client) AS n_clients
-      FROM (SELECT {tokens_sql('line')} AS t, client, status FROM ({ACCESS_LOG_SQL}))
-      WHERE status = '404' GROUP BY t[7])
+      FROM (SELECT t, lower(t[1]) AS client FROM (SELECT {tokens_sql(strip_sql('line'))} AS t FROM access_lines) WHERE t[9] = '404')
+      GROUP BY t[7])
 """
 
 ERRORS_SQL = """
@@ -172,27 +172,24 @@ def web_log_report(spark: SparkSession, folder: str, out_dir: str | None = None)
     """Request count, 404 count, longest line and busiest client, in one row.
 
     The normalised lines are written once under ``out_dir`` (``normalised``)
-    and the 404 lines go to ``not_found``. All metrics then come from one
-    pass: a per-client aggregation (requests, 404s, the client's longest
-    line) combined map-side, folded into the single report row.
+    and the 404 lines go to ``not_found``. Requests are counted per client in
+    hash tables, and the longest line is one minimum over all lines, so the
+    log is never sorted.
     """
     out = out_dir or fresh_dir(spark, "web_log_report")
     access_log(spark, folder).write.parquet(f"{out}/normalised")
     logs = spark.read.parquet(f"{out}/normalised")
     logs.filter(F.col("status") == "404").write.parquet(f"{out}/not_found")
-    longest_key = F.struct((-F.length("line")).alias("neg"), "file_name", "line_no")
     per_client = logs.groupBy("client").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("status") == "404").alias("n_404"),
-        F.min_by(F.struct("line", longest_key.alias("key")), longest_key).alias("longest"),
     )
     report = per_client.agg(
         F.sum("n").alias("n_requests"),
         F.sum("n_404").alias("n_not_found"),
-        F.min_by(F.col("longest.line"), F.col("longest.key")).alias("longest_line"),
         F.min_by(F.struct("client", "n"), F.struct((-F.col("n")).alias("neg"), "client")).alias("top"),
     )
-    return report.select(
+    return attach(report, _longest(logs).select(F.col("line").alias("longest_line")), how="left").select(
         F.coalesce("n_requests", F.lit(0)).cast("bigint").alias("n_requests"),
         F.coalesce("n_not_found", F.lit(0)).cast("bigint").alias("n_not_found"),
         "longest_line",
@@ -211,11 +208,13 @@ def status_per_hour(spark: SparkSession, folder: str) -> DataFrame:
 def not_found_paths(spark: SparkSession, folder: str) -> DataFrame:
     """Requested paths (token 6) of 404 requests: count, distinct clients and rank.
 
-    Ranked by count descending, ties by path; a path holding a space is
-    taken up to the space, as the tokenising rule gives.
+    Ranked by count descending, ties by path. Paths keep their case, which
+    servers tell apart; one holding a space is taken up to the space, as the
+    tokenising rule gives.
     """
-    logs = access_log(spark, folder).filter(F.col("status") == "404")
-    paths = logs.select(F.get(split_tokens("line"), 6).alias("path"), "client")
+    fields = access_log_fields("line")
+    path = F.get(split_tokens(strip_control("line")), 6).alias("path")
+    paths = read_table(spark, folder, "access_lines").filter(fields["status"] == "404").select(path, fields["client"].alias("client"))
     per = paths.groupBy("path").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("client").alias("n_clients"))
     return rank_all(per, [F.col("n").desc(), F.col("path")]).select("path", "n", "n_clients", "rank")
 

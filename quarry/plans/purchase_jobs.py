@@ -22,7 +22,7 @@ from quarry.sources import fresh_dir, read_table
 
 REVENUE_TYPE = "decimal(38,2)"
 
-_PRICE = strip_sql("f[3]")
+_PRICE = "trim(f[3])"
 PARSED_PURCHASE_LINES_SQL = f"""
 SELECT file_name, line_no, line,
        CASE WHEN len(f) = 3 AND regexp_full_match({_PRICE}, '-?[0-9]+(\\.[0-9]{{1,2}})?')
@@ -186,7 +186,7 @@ def quarantine_purchase_lines(spark: SparkSession, folder: str, out_dir: str | N
         "part", F.when(F.col("bad_line").isNull(), F.lit("purchases")).otherwise(F.lit("quarantine"))
     )
     view.write.partitionBy("part").parquet(out)
-    return spark.read.parquet(out).select("file_name", "line_no", "user", "product", "price", "bad_line")
+    return spark.read.schema(view.schema).parquet(out).select("file_name", "line_no", "user", "product", "price", "bad_line")
 
 
 def parse_purchase_records_strict(spark: SparkSession, folder: str) -> DataFrame:
@@ -207,9 +207,8 @@ def purchase_report(spark: SparkSession, folder: str, out_dir: str | None = None
     are read from the written purchases.
     """
     out = out_dir or fresh_dir(spark, "purchase_report")
-    quarantine_purchase_lines(spark, folder, out_dir=f"{out}/lines")
-    lines = spark.read.parquet(f"{out}/lines")
-    parsed = lines.filter(F.col("part") == "purchases").select("file_name", "line_no", "user", "product", "price")
+    lines = quarantine_purchase_lines(spark, folder, out_dir=f"{out}/lines")
+    parsed = lines.filter(F.col("bad_line").isNull()).select("file_name", "line_no", "user", "product", "price")
     A.distinct_values(parsed, "user").write.parquet(f"{out}/buyers")
     totals = parsed.agg(
         F.count(F.lit(1)).alias("n_purchases"),

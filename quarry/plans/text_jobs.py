@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import text as T
-from quarry.operators.combine import merge_counts
 from quarry.operators.ranking import global_rank, top_k, top_k_per_group
 from quarry.operators.sketches import approx_distinct
 from quarry.plans.common import (
@@ -261,23 +260,24 @@ def top_words(spark: SparkSession, folder: str, k: int | None = 20) -> DataFrame
     """The k most frequent non-stop words with 1-based rank; all of them when k is None."""
     counts = non_stop_counts(T.word_count(text_lines(spark, folder)), stopwords(spark, folder))
     order = [F.col("n").desc(), F.col("word")]
-    buckets = {"_neg": -F.col("n"), "_head": F.substring("word", 1, 2)}
-    return top_k(counts, order, k, buckets=buckets).select("rank", "word", "n")
+    return top_k(counts, order, k).select("rank", "word", "n")
 
 
 def first_occurrence_words(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct tokens numbered by their first occurrence in file order, then line position.
 
-    Each word's first position is a map-side-combined minimum. The distinct
+    Each word's first position in a file is one number, line and place packed
+    together, so its minimum is combined in hash tables without sorting the
+    tokens; only one row per word and file is left to compare. The distinct
     words are then ranked by that position with a range-partitioned global
     rank: most of a vocabulary first appears early in a corpus, so buckets
     of line numbers would put most words in the first bucket.
     """
     words = T.explode_words(text_lines(spark, folder), keep=["file_name", "line_no"])
-    first = words.groupBy("word").agg(F.min(F.struct("file_name", "line_no", "pos")).alias("k")).select(
-        "word", F.col("k.file_name").alias("file_name"), F.col("k.line_no").alias("line_no"), F.col("k.pos").alias("pos")
-    )
-    ranked = global_rank(first, [F.col("file_name"), F.col("line_no"), F.col("pos")], rank="_rank", rank_type="bigint")
+    place = F.shiftleft(F.col("line_no").cast("bigint"), 32) + F.col("pos")
+    per_file = words.groupBy("word", "file_name").agg(F.min(place).alias("place"))
+    first = per_file.groupBy("word").agg(F.min(F.struct("file_name", "place")).alias("k")).select("word", "k.*")
+    ranked = global_rank(first, [F.col("file_name"), F.col("place")], rank="_rank", rank_type="bigint")
     return ranked.select("word", (F.col("_rank") - 1).cast("bigint").alias("first_pos"))
 
 
@@ -288,26 +288,12 @@ def top_words_per_file(spark: SparkSession, folder: str, k: int = 5) -> DataFram
     return ranked.select("file_name", "rank", "word", "n")
 
 
-# Up to this many distinct files the split point is the exact lower median;
-# beyond it, the median of a seeded sample of about this many names.
-MEDIAN_SAMPLE = 10000
-
-
 def lower_median_file(lines: DataFrame) -> str | None:
-    """A file name that splits the distinct file names of ``lines`` about in half.
-
-    Exact (the lower median) for up to :data:`MEDIAN_SAMPLE` files; above
-    that, the lower median of a seeded sample of about that many names, so
-    only a bounded list ever reaches the driver.
-    """
-    files = lines.select("file_name").distinct()
-    n = files.count()
-    if n == 0:
-        return None
-    if n > MEDIAN_SAMPLE:
-        files = files.sample(fraction=min(1.0, 2.0 * MEDIAN_SAMPLE / n), seed=17)
-    names = sorted(r[0] for r in files.limit(4 * MEDIAN_SAMPLE).collect())
-    return names[(len(names) - 1) // 2] if names else None
+    """The lower median of the distinct file names of ``lines``; null names do not count."""
+    files = lines.select("file_name").filter("file_name is not null").distinct()
+    ranked = global_rank(files, [F.col("file_name")], rank="_rank", rank_type="bigint")
+    median = ranked.filter(F.col("_rank") == (ranked.count() + 1) // 2).first()
+    return median["file_name"] if median else None
 
 
 def merge_word_counts(spark: SparkSession, folder: str, split_file: str | None = None) -> DataFrame:
@@ -315,22 +301,24 @@ def merge_word_counts(spark: SparkSession, folder: str, split_file: str | None =
 
     Group a holds files named at most ``split_file``; by default that is the
     lower median file name, so the groups hold about half the files each.
+    Both groups are counted in one pass over the lines.
     """
     lines = text_lines(spark, folder)
     if split_file is None:
         split_file = lower_median_file(lines)
-    in_a = F.col("file_name") <= F.lit(split_file) if split_file is not None else F.lit(False)
-    a = T.word_count(lines.filter(in_a))
-    b = T.word_count(lines.filter(~in_a))
-    return merge_counts(a, b, "word").select("word", "n_a", "n_b", "n")
+    words = T.explode_words(lines, keep=["file_name"])
+    in_a = F.coalesce(F.col("file_name") <= F.lit(split_file), F.lit(False))
+    counts = words.groupBy("word").agg(F.count_if(in_a).alias("n_a"), F.count_if(~in_a).alias("n_b"))
+    return counts.withColumn("n", F.col("n_a") + F.col("n_b"))
 
 
 def word_count_report(spark: SparkSession, folder: str, out_dir: str | None = None, k: int = 2) -> DataFrame:
     """The whole word-count job, with its outputs written under ``out_dir``.
 
     Writes ``word_counts`` (word, n), ``line_stats`` (line_index, n_words,
-    duplicates) and ``stopwords``; returns the one-row summary computed from
-    the written counts, so the text is scanned and tokenised once for it.
+    duplicates) and ``stopwords``; prints and returns the one-row summary
+    computed from the written counts, so the text is scanned and tokenised
+    once for it.
     """
     out = out_dir or fresh_dir(spark, "word_count_report")
     lines = text_lines(spark, folder)
@@ -340,21 +328,22 @@ def word_count_report(spark: SparkSession, folder: str, out_dir: str | None = No
     stopwords(spark, folder).write.parquet(f"{out}/stopwords")
     counts = spark.read.parquet(f"{out}/word_counts")
     stop = spark.read.parquet(f"{out}/stopwords")
-    return summary_from_counts(counts, stop, k)
+    summary = summary_from_counts(counts, stop, k)
+    summary.show(truncate=False)
+    return summary
 
 
 def word_search_report(spark: SparkSession, folder: str, word: str = "your", out_dir: str | None = None) -> DataFrame:
     """Word counts plus lines split by whether they hold ``word`` as a whole token.
 
-    Writes ``word_counts``, ``lines_without`` and ``lines_with`` under
-    ``out_dir``; returns every line with its ``has_word`` flag.
+    Writes ``word_counts`` and, by ``has_word``, ``lines`` under ``out_dir``; returns every line with its ``has_word`` flag.
     """
     out = out_dir or fresh_dir(spark, "word_search_report")
     lines = text_lines(spark, folder)
     T.word_count(lines).write.parquet(f"{out}/word_counts")
     flagged = lines.select("file_name", "line_no", "line", T.has_token("line", word).alias("has_word"))
     flagged.write.partitionBy("has_word").parquet(f"{out}/lines")
-    result = spark.read.parquet(f"{out}/lines")
+    result = spark.read.schema(flagged.schema).parquet(f"{out}/lines")
     return result.select("file_name", "line_no", "line", F.col("has_word").cast("boolean"))
 
 

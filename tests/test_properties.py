@@ -90,14 +90,17 @@ def test_clustered_layout_keeps_each_key_in_one_partition(spark, small):
 
 
 def test_write_by_key_gives_one_folder_per_key_with_sorted_files(spark, tmp_path):
-    df = spark.createDataFrame([("Lee", "Bo"), ("Lee", "Al"), ("Kim", "Zed"), ("Kim", "Ann")], "last string, first string")
+    rows = [("Lee", "Bo"), ("Lee", "Al"), ("Kim", "Zed"), ("Kim", "Ann"), ("", "John"), (None, "Jo")]
+    df = spark.createDataFrame(rows, "last string, first string")
     out = str(tmp_path / "by_key")
     write_by_key(df, "last", ["first"], out)
-    folders = sorted(os.path.basename(p) for p in glob.glob(f"{out}/last=*"))
-    assert folders == ["last=Kim", "last=Lee"]
-    for f in glob.glob(f"{out}/last=*/*.parquet"):
-        vals = [r[0] for r in spark.read.parquet(f).collect()]
-        assert vals == sorted(vals)
+    folders = sorted(os.path.basename(p) for p in glob.glob(f"{out}/folder=*"))
+    assert folders == ["folder=__HIVE_DEFAULT_PARTITION__", "folder=key-", "folder=key-Kim", "folder=key-Lee"]
+    assert {(r["last"], r["first"]) for r in spark.read.parquet(out).collect()} == set(rows)
+    for f in glob.glob(f"{out}/folder=*/*.parquet"):
+        held = spark.read.parquet(f).collect()
+        assert len({r["last"] for r in held}) == 1
+        assert [r["first"] for r in held] == sorted(r["first"] for r in held)
 
 
 def test_search_partitions_lines(spark, odd):
