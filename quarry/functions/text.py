@@ -6,6 +6,8 @@ whole-stage code generation and never leave the JVM.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from pyspark.sql import functions as F
 # removes from both ends of a string (control characters and the space).
 CONTROL_AND_SPACE = "".join(chr(code) for code in range(0x21))
 
+ASCII_PUNCTUATION = string.punctuation
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -41,6 +45,12 @@ def strip_control(c: Column | str) -> Column:
     return F.btrim(_col(c), F.lit(CONTROL_AND_SPACE))
 
 
+def bare_words(c: Column | str) -> Column:
+    """Lower-cased words between characters up to U+0020, without ASCII punctuation at their ends."""
+    words = F.split(F.lower(_col(c)), r"[\x00-\x20]+", -1)
+    return F.filter(F.transform(words, lambda w: F.btrim(w, F.lit(ASCII_PUNCTUATION))), lambda w: w != "")
+
+
 def non_space_chars(c: Column | str) -> Column:
     """Number of code points other than U+0020: the summed length of a line's tokens."""
     return F.length(F.replace(_col(c), F.lit(" "), F.lit("")))

@@ -120,3 +120,41 @@ def value_totals(nodes: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(kind.isin("branch", "leaf"), F.col("value"))), F.lit(0)).cast("bigint").alias("total"),
         F.coalesce(F.sum(F.when(kind == "leaf", F.col("value"))), F.lit(0)).cast("bigint").alias("leaf_total"),
     )
+
+
+def subtree_totals(nodes: DataFrame) -> DataFrame:
+    """Nodes and value total of the subtree below and at each node: ``tree_id, node_id, n_nodes, total``.
+
+    After i rounds a node holds the sums of all nodes less than 2**i links
+    below it, and points 2**i links up. Each round adds every node's sums to
+    the node it points at, combined before the shuffle, so a chain of
+    thousands takes about a dozen rounds. Rows of kind ``empty`` are no nodes;
+    a parent that does not exist counts as none. Raises if links run in a cycle.
+    """
+    spark = nodes.sparkSession
+    real = distinct_nodes(nodes.filter("kind <> 'empty'").select("tree_id", "node_id", "parent_id", "value"))
+    state = real.select(
+        "tree_id", "node_id", F.col("parent_id").alias("jump"), F.lit(1).cast("bigint").alias("n_nodes"), F.coalesce("value", F.lit(0)).cast("bigint").alias("total")
+    )
+    schema, path, reach = state.schema, None, 1
+    while True:
+        obs = Observation("subtrees")
+        next_path = fresh_dir(spark, "subtrees")
+        state.observe(obs, F.count(F.lit(1)).alias("nodes"), F.count("jump").alias("moving")).write.parquet(next_path)
+        if path:
+            remove_own_dir(spark, path)
+        path, state = next_path, spark.read.schema(schema).parquet(next_path)
+        if not obs.get["moving"]:
+            return state.drop("jump")
+        if reach > 2 * obs.get["nodes"]:
+            raise ValueError("parent links do not reach a root: the table holds a cycle")
+        gains = state.filter("jump IS NOT NULL").groupBy("tree_id", F.col("jump").alias("node_id")).agg(F.sum("n_nodes").alias("more"), F.sum("total").alias("plus"))
+        above = state.select("tree_id", F.col("node_id").alias("jump"), F.col("jump").alias("next"))
+        state = state.join(gains, ["tree_id", "node_id"], "left").join(above, ["tree_id", "jump"], "left").select(
+            "tree_id",
+            "node_id",
+            F.col("next").alias("jump"),
+            (F.col("n_nodes") + F.coalesce("more", F.lit(0))).alias("n_nodes"),
+            (F.col("total") + F.coalesce("plus", F.lit(0))).alias("total"),
+        )
+        reach *= 2

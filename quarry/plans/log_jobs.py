@@ -105,6 +105,11 @@ LEFT JOIN ({ERRORS_SQL}) e ON contains(e.message, k.keyword)
 GROUP BY k.keyword
 """
 
+ERROR_PATTERNS_SQL = f"""
+SELECT regexp_replace(message, '[0-9]+', '#', 'g') AS pattern, count(*) AS n, min(message) AS example
+FROM (SELECT {strip_sql('message')} AS message FROM ({ERRORS_SQL})) GROUP BY pattern
+"""
+
 
 def parse_access_log(spark: SparkSession, folder: str) -> DataFrame:
     """Normalised lines with client and status tokens."""
@@ -238,3 +243,14 @@ def error_message_report(
     messages = spark.read.parquet(out).filter(F.col("message").isNotNull())
     return matching_line_counts(messages, list(keywords), col="message")
 
+
+def error_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Error messages that differ only in their numbers, counted together with one example.
+
+    Equal messages are counted first, so only distinct ones are compared for
+    the example. Lines without a message form one row of nulls.
+    """
+    messages = _errors(spark, folder, "ERROR").select(strip_control("message").alias("message"))
+    counts = messages.groupBy("message").agg(F.count(F.lit(1)).alias("n"))
+    pattern = F.regexp_replace("message", "[0-9]+", "#").alias("pattern")
+    return counts.groupBy(pattern).agg(F.sum("n").alias("n"), F.min("message").alias("example"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators import hierarchy
 from quarry.operators.hierarchy import node_levels, tree_metrics, value_totals
 from quarry.sources import read_table
 
@@ -42,6 +43,17 @@ SELECT d.tree_id, n_nodes, depth, greatest(depth - 1, 0) AS height, branch_heigh
 FROM d JOIN s USING (tree_id)
 """
 
+SUBTREE_TOTALS_SQL = """
+WITH RECURSIVE n AS (SELECT DISTINCT tree_id, node_id, parent_id, value FROM tree_nodes WHERE kind <> 'empty'),
+up(tree_id, top, parent_id, value) AS (
+  SELECT tree_id, node_id, parent_id, value FROM n
+  UNION ALL
+  SELECT n.tree_id, n.node_id, n.parent_id, up.value FROM up JOIN n ON n.tree_id = up.tree_id AND n.node_id = up.parent_id
+)
+SELECT tree_id, top AS node_id, count(*) AS n_nodes, CAST(coalesce(sum(value), 0) AS BIGINT) AS total
+FROM up GROUP BY tree_id, top
+"""
+
 TREE_DEPTH_SQL = f"SELECT tree_id, depth FROM ({TREE_SUMMARY_SQL})"
 TREE_HEIGHT_SQL = f"SELECT tree_id, height FROM ({TREE_SUMMARY_SQL})"
 TREE_BRANCH_HEIGHT_SQL = f"SELECT tree_id, branch_height AS height FROM ({TREE_SUMMARY_SQL})"
@@ -86,3 +98,8 @@ def tree_sum(spark: SparkSession, folder: str) -> DataFrame:
 def tree_leaf_sum(spark: SparkSession, folder: str) -> DataFrame:
     """Sum of leaf values of each tree; needs no walk."""
     return value_totals(_nodes(spark, folder)).select("tree_id", F.col("leaf_total").alias("total"))
+
+
+def subtree_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Size and value total of the subtree of every node."""
+    return hierarchy.subtree_totals(_nodes(spark, folder))
