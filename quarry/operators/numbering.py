@@ -15,6 +15,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.sources.workspace import fresh_dir
+
 # Rows of one position run handed to a single generator row; bounds task size.
 RUN_PIECE = 1 << 16
 
@@ -38,8 +40,7 @@ def index_rows(
     keys = [*group_by, *bucket_names]
     keyed = df.withColumns(dict(buckets))
     counts = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*group_by).orderBy(*bucket_names).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    offsets = sums_before(counts, bucket_names, "_n", "_off", group_by).drop("_n")
     within = Window.partitionBy(*keys).orderBy(*order_by)
     return (
         keyed.join(offsets, keys)
@@ -48,29 +49,28 @@ def index_rows(
     )
 
 
-def run_starts(
-    counts: DataFrame,
-    order_by: Sequence[Column],
-    chunk: Column,
-    n: str = "n",
-    group_by: Sequence[str] = (),
-) -> DataFrame:
-    """Add ``_start``: where each distinct key's run of ``n`` rows begins.
+def sums_before(df: DataFrame, order_by: Sequence[Column | str], n: str, name: str, group_by: Sequence[str] = ()) -> DataFrame:
+    """Add ``name``: the sum of ``n`` over all rows before each one in ``order_by`` order.
 
-    ``counts`` has one row per distinct key. ``chunk`` is a non-null column
-    that coarsens ``order_by`` (ascending); chunk totals are prefix-summed as
-    a small table and keys are prefix-summed within their chunk.
+    ``order_by`` must be a total order within ``group_by``. The rows are
+    range-partitioned and written with their partition index, which fixes the
+    sampled bounds. Partition totals are summed first, one row per partition
+    (and group), then each partition adds up its own rows.
     """
-    keyed = counts.withColumn("_chunk", chunk)
-    totals = keyed.groupBy(*group_by, "_chunk").agg(F.sum(n).alias("_chunk_n"))
-    before = Window.partitionBy(*group_by).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    chunk_off = totals.select(*group_by, "_chunk", F.coalesce(F.sum("_chunk_n").over(before), F.lit(0)).alias("_chunk_off"))
-    inside = Window.partitionBy(*group_by, "_chunk").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+    spark = df.sparkSession
+    path = fresh_dir(spark, "running")
+    placed = df.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *group_by, *order_by).withColumn("_part", F.spark_partition_id())
+    placed.write.parquet(path)
+    placed = spark.read.schema(placed.schema).parquet(path)
+    before = Window.partitionBy(*group_by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = placed.groupBy(*group_by, "_part").agg(F.sum(n).alias("_sum"))
+    offsets = totals.select(*group_by, "_part", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_earlier"))
+    inside = Window.partitionBy(*group_by, "_part").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        keyed.withColumn("_local", F.coalesce(F.sum(n).over(inside), F.lit(0)))
-        .join(chunk_off, [*group_by, "_chunk"])
-        .withColumn("_start", F.col("_chunk_off") + F.col("_local"))
-        .drop("_chunk", "_chunk_off", "_local")
+        placed.withColumn("_local", F.coalesce(F.sum(n).over(inside), F.lit(0)))
+        .join(offsets, [*group_by, "_part"])
+        .withColumn(name, F.col("_earlier") + F.col("_local"))
+        .drop("_part", "_earlier", "_local")
     )
 
 
@@ -105,7 +105,6 @@ def positions_by_value(
     df: DataFrame,
     order_by: Sequence[Column],
     key_cols: Sequence[str],
-    chunk: Column,
     name: str = "pos",
     group_by: Sequence[str] = (),
 ) -> DataFrame:
@@ -116,5 +115,5 @@ def positions_by_value(
     result has the same multiset of ``key_cols`` as ``df``.
     """
     counts = df.groupBy(*group_by, *key_cols).agg(F.count(F.lit(1)).alias("_n"))
-    starts = run_starts(counts, order_by, chunk, n="_n", group_by=group_by)
+    starts = sums_before(counts, order_by, "_n", "_start", group_by)
     return expand_runs(starts, n="_n", name=name)

@@ -6,6 +6,7 @@ with mergeable partial states, so they run map-side and shuffle only sketches.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -27,17 +28,14 @@ def approx_quantiles(df: DataFrame, col: str, probabilities: Sequence[float], ac
     )
     return q.select(F.inline(pairs))
 
-def heavy_hitters(df: DataFrame, col: str, share: float = 0.0075, name: str = "n_estimate") -> DataFrame:
-    """Values holding more than ``share`` of all rows, with their counts.
 
-    Counts are combined map-side per value; the one-row total is attached with
-    a broadcast join (one row is a fixed size) and the filter keeps the hitters.
+def heavy_hitters(df: DataFrame, col: str, share: float = 0.0075, name: str = "n_estimate", tracked: int = 10_000) -> DataFrame:
+    """Values holding more than about ``share`` of all rows, with estimated counts.
+
+    One pass over a frequent-items sketch that follows ``tracked`` values, so
+    only sketches are shuffled. An estimate is off by less than ``3.5 / tracked``
+    of all rows.
     """
-    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias(name))
-    total = df.agg(F.count(F.lit(1)).alias("_total")).withColumn("_one", F.lit(1))
-    return (
-        counts.withColumn("_one", F.lit(1))
-        .join(F.broadcast(total), "_one")
-        .filter(F.col(name) > F.col("_total") * share)
-        .select(col, name)
-    )
+    top = F.expr(f"approx_top_k(`{col}`, {math.ceil(1 / share)}, {tracked})")
+    found = df.agg(top.alias("_top"), F.count(F.lit(1)).alias("_total")).select("_total", F.inline("_top"))
+    return found.filter(F.col("count") > F.col("_total") * share).select(F.col("item").alias(col), F.col("count").alias(name))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.baskets import suggest
 from quarry.operators.hierarchy import subtree_totals
+from quarry.operators.numbering import sums_before
 from quarry.operators.spans import STRETCH, busiest_span, visits
 from quarry.plans import basket_jobs, client_jobs, index_jobs, log_jobs
 from quarry.sources import fresh_dir
@@ -132,3 +133,24 @@ def test_subtree_totals_report_cycles(spark):
     df = spark.createDataFrame([(1, 1, 2, "branch", 1), (1, 2, 1, "branch", 1)], "tree_id long, node_id long, parent_id long, kind string, value long")
     with pytest.raises(ValueError, match="cycle"):
         subtree_totals(df)
+
+
+def test_a_written_index_gives_the_same_hits_and_is_read_by_word(spark, capsys):
+    folder, index = fresh_dir(spark, "tables"), fresh_dir(spark, "index")
+    docs = [("a", "cup pen cup"), ("b", "pen"), ("c", "cup cup"), ("d", "cup")]
+    spark.createDataFrame(docs, "path string, text string").write.parquet(f"{folder}/doc_files.parquet")
+    index_jobs.build_inverted_index(spark, folder, index)
+    want = {("cup", "a", 2, 1), ("cup", "c", 2, 2), ("cup", "d", 1, 3), ("pen", "a", 1, 1), ("pen", "b", 1, 2)}
+    for where in (None, index):
+        assert {tuple(r) for r in index_jobs.search_index(spark, folder, ["cup", "pen", "none"], where).collect()} == want
+    spark.read.parquet(f"{index}/index").filter(F.col("word").isin("cup", "pen")).explain("formatted")
+    assert "PushedFilters: [In(word, [cup,pen])]" in capsys.readouterr().out
+
+
+def test_running_sums_match_brute_force(spark):
+    rng = random.Random(2)
+    rows = [(g, k, rng.randint(0, 5)) for g in range(3) for k in rng.sample(range(10**9), 200 if g else 1)]
+    df = spark.createDataFrame(rows, "g int, k int, n int")
+    per_group = sums_before(df, ["k"], "n", "before", ["g"]).collect()
+    assert len(per_group) == len(rows)
+    assert all(r["before"] == sum(n for g, k, n in rows if g == r["g"] and k < r["k"]) for r in per_group)
