@@ -6,6 +6,11 @@ ends there. The same passage is thus cut the same way wherever it stands, and
 lines inserted before it shift nothing. Several independent cuts make up for
 the lines lost at the borders of a passage.
 
+Such chunks find short passages by chance only. Long ones are found in any
+case: from each line on, and up to each line, the shortest run of lines that
+reaches a number of words is a chunk too. A repeated passage with that many
+words holds such runs, and together they cover all its lines.
+
 Chunks are compared by hash first. Only those whose hash occurs again are
 compared byte by byte, and every occurrence but the first is removed.
 """
@@ -26,13 +31,14 @@ PLACE = [*KEY, "start"]
 
 
 def remove_repeated_passages(df: DataFrame, cuts: int = CUTS, long_line: int = LONG_LINE, least_words: int = LEAST_WORDS) -> DataFrame:
-    """Remove repeated chunks of lines from ``text`` and add ``removed_lines``.
-
-    A chunk has two lines or more and at least ``least_words`` words; a line of
-    ``long_line`` words is a chunk by itself. The occurrence with the smallest
-    ``doc_id``, then the first in its text, stays. A document is known by its
-    id and text, so exact repeats of a row are one document and are treated
-    alike. Null and empty texts stay as they are, all rows are kept, and other
+    """Remove repeated passages of whole lines from ``text`` and add ``removed_lines``.
+
+    Every repeated passage of ``long_line`` words or more goes, be it one line
+    or many. Shorter ones of two lines or more and at least ``least_words``
+    words go if one of the ``cuts`` falls on their borders. The occurrence with
+    the smallest ``doc_id``, then the first in its text, stays; one that
+    overlaps it in the same text is no repeat. A document is known by its id
+    and text, so exact repeats of a row are one document and are treated alike. Null and empty texts stay as they are, all rows are kept, and other
     columns are untouched; one called ``removed_lines`` is replaced.
     """
     docs = df.drop("removed_lines").withColumns({"_id": F.col("doc_id"), "_text_hash": F.xxhash64("text")})
@@ -73,7 +79,9 @@ def _later_copies(docs: DataFrame, suspects: DataFrame) -> DataFrame:
     read = _by_key(docs.select(*KEY, "text"), listed, "inner").select(*KEY, F.explode(bodies).alias("_c")).select(*KEY, "_c.*")
     first = read.groupBy("hash").agg(F.min(F.struct(*PLACE)).alias("_first"), F.min("body").alias("_least"), F.max("body").alias("_most"))
     equal = first.filter("_least = _most").select("hash", "_first")
-    return suspects.join(equal, "hash").filter(~F.struct(*PLACE).eqNullSafe(F.col("_first"))).select(*KEY, "start", "end")
+    same_text = F.struct(*KEY).eqNullSafe(F.struct(*[F.col("_first")[k].alias(k) for k in KEY]))
+    overlaps = same_text & (F.col("start") - F.col("_first")["start"] < F.col("end") - F.col("start"))
+    return suspects.join(equal, "hash").filter(~overlaps).select(*KEY, "start", "end")
 
 
 def _chunks(text: Column, cuts: int, long_line: int, least_words: int) -> Column:
@@ -81,13 +89,55 @@ def _chunks(text: Column, cuts: int, long_line: int, least_words: int) -> Column
 
     def of_lines(line: Column) -> Column:
         measured = F.transform(line, lambda x: F.struct(F.xxhash64(x).alias("hash"), (F.length(x) - F.length(F.replace(x, F.lit(" "), F.lit(""))) + 1).alias("words")))
-        return bind(measured, lambda m: F.array_distinct(F.flatten(F.array(*[_cut(m, cut, long_line, least_words) for cut in range(cuts)]))))
+        return bind(measured, lambda m: F.array_distinct(F.flatten(F.array(_runs(m, long_line), *[_cut(m, cut, long_line, least_words) for cut in range(cuts)]))))
 
     return bind(F.split(F.coalesce(text, F.lit("")), "\n"), of_lines)
 
 
+def _runs(lines: Column, least: int) -> Column:
+    """From each line on, and up to each line, the shortest run of lines with ``least`` words."""
+    size = F.size(lines)
+    words = F.transform(lines, lambda line: line["words"])
+    onwards = F.transform(_reach(words, least), lambda n, i: F.struct(i.alias("start"), (i + n).alias("end")))
+    back = F.transform(_reach(F.reverse(words), least), lambda n, i: F.struct((size - i - n).alias("start"), (size - i).alias("end")))
+    inside = F.filter(F.array_union(onwards, back), lambda run: (run["start"] >= 0) & (run["end"] <= size))
+    return F.transform(inside, lambda run: F.struct(_hash(F.slice(lines, run["start"] + 1, run["end"] - run["start"])).alias("hash"), run["start"], run["end"]))
+
+
+def _reach(words: Column, least: int) -> Column:
+    """For each place, how many entries from there on it takes to sum up to ``least``.
+
+    Entries are 1 or more. Where the rest of the array is too small, the number
+    leads past its end. Sums over 1, 2, 4, ... entries are built first, so a
+    place takes as many steps as ``least`` has binary digits.
+    """
+
+    def search(levels: list[Column]) -> Column:
+        steps = F.array(*[F.struct(F.lit(2**k).alias("width"), sums.alias("sums")) for k, sums in reversed(list(enumerate(levels)))])
+
+        def step(i: Column, acc: Column, level: Column) -> Column:
+            total = acc["total"] + F.coalesce(F.get(level["sums"], i + acc["n"]), F.lit(0))
+            return F.when(total < least, F.struct((acc["n"] + level["width"]).alias("n"), total.alias("total"))).otherwise(acc)
+
+        start = F.struct(F.lit(0).alias("n"), F.lit(0).alias("total"))
+        return bind(steps, lambda s: F.transform(levels[0], lambda _, i: F.aggregate(s, start, lambda acc, level: step(i, acc, level), lambda acc: acc["n"] + 1)))
+
+    def widen(levels: list[Column]) -> Column:
+        if len(levels) == least.bit_length():
+            return search(levels)
+        last, width = levels[-1], 2 ** (len(levels) - 1)
+        wider = F.transform(last, lambda total, i: total + F.coalesce(F.get(last, i + width), F.lit(0)))
+        return bind(wider, lambda sums: widen([*levels, sums]))
+
+    return bind(words, lambda w: widen([w]))
+
+
+def _hash(lines: Column) -> Column:
+    return F.xxhash64(F.transform(lines, lambda line: line["hash"]))
+
+
 def _cut(lines: Column, cut: int, long_line: int, least_words: int) -> Column:
-    """The chunks of one cut: each looks at another bit of the rolling hash."""
+    """The chunks of one cut with fewer than ``long_line`` words: each cut looks at another bit of the rolling hash."""
 
     def ends(line: Column, i: Column) -> Column:
         before = F.coalesce(F.get(lines, i - 1)["hash"], F.lit(0))
@@ -101,11 +151,11 @@ def _cut(lines: Column, cut: int, long_line: int, least_words: int) -> Column:
     def chunk(border: Column, start: Column, end: Column) -> Column:
         part = F.slice(lines, start + 1, end - start)
         words = F.aggregate(part, F.lit(0), lambda total, line: total + line["words"])
-        return F.struct(F.xxhash64(F.transform(part, lambda line: line["hash"])).alias("hash"), start.alias("start"), end.alias("end"), words.alias("words"))
+        return F.struct(_hash(part).alias("hash"), start.alias("start"), end.alias("end"), words.alias("words"))
 
     def all_chunks(border: Column) -> Column:
         pairs = F.transform(F.slice(border, 2, F.size(border)), lambda end, i: chunk(border, F.get(border, i), end))
-        long_enough = F.filter(pairs, lambda c: (c["words"] >= long_line) | ((c["end"] - c["start"] > 1) & (c["words"] >= least_words)))
+        long_enough = F.filter(pairs, lambda c: (c["end"] - c["start"] > 1) & (c["words"] >= least_words) & (c["words"] < long_line))
         return F.transform(long_enough, lambda c: F.struct(c["hash"], c["start"], c["end"]))
 
     return bind(borders, all_chunks)

@@ -130,3 +130,29 @@ def test_every_removed_line_is_left_somewhere(spark):
     assert sum(left.values()) < 0.5 * sum(before.values())
     copies = [hashlib.md5(r["text"].encode()).digest() for r in rows if r["doc_id"] == ids[5]]
     assert len(copies) == 2 and len(set(copies)) == 1
+
+
+def words_in_lines(lengths, seed):
+    """Made-up lines with these numbers of words, none of them twice."""
+    rng = random.Random(seed)
+    return [" ".join(f"w{rng.getrandbits(60)}" for _ in range(n)) for n in lengths]
+
+
+def removed_from_second(spark, passages):
+    """For each passage, how many of its lines go from the second of two documents that hold it."""
+    texts = ["\n".join([*words_in_lines([15] * 3, f"{i} {k}"), *p, *words_in_lines([15] * 3, f"{k} {i} end")]) for k in range(2) for i, p in enumerate(passages)]
+    rows = line_chunks.remove_repeated_passages(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r["text"] for r in rows[: len(passages)]] == texts[: len(passages)]
+    return [r["removed_lines"] for r in rows[len(passages) :]]
+
+
+def test_passages_of_few_lines_are_removed_whole(spark):
+    shapes = [[30, 30], [49, 1], [50], [17, 17, 17], [45, 10, 3], [3, 10, 45], [13, 13, 13, 13], [20, 40, 2, 30]] * 5
+    passages = [words_in_lines(shape, i) for i, shape in enumerate(shapes)]
+    assert removed_from_second(spark, passages) == [len(shape) for shape in shapes]
+
+
+def test_overlapping_repeats_stay(spark):
+    texts = ["\n".join(["same"] * n) for n in (75, 0, 0)]
+    rows = line_chunks.remove_repeated_passages(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r["text"] for r in rows] == texts
