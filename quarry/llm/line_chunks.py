@@ -88,7 +88,7 @@ def _chunks(text: Column, cuts: int, long_line: int, least_words: int) -> Column
     """All chunks of a text as ``(hash, start, end)`` with line numbers from 0, ``end`` not included."""
 
     def of_lines(line: Column) -> Column:
-        measured = F.transform(line, lambda x: F.struct(F.xxhash64(x).alias("hash"), (F.length(x) - F.length(F.replace(x, F.lit(" "), F.lit(""))) + 1).alias("words")))
+        measured = F.transform(line, lambda x: F.struct(F.xxhash64(x).alias("hash"), (F.length(x) - F.length(F.replace(F.replace(x, F.lit(" "), F.lit("")), F.lit("\t"), F.lit(""))) + 1).alias("words")))
         return bind(measured, lambda m: F.array_distinct(F.flatten(F.array(_runs(m, long_line), *[_cut(m, cut, long_line, least_words) for cut in range(cuts)]))))
 
     return bind(F.split(F.coalesce(text, F.lit("")), "\n"), of_lines)

@@ -156,3 +156,9 @@ def test_overlapping_repeats_stay(spark):
     texts = ["\n".join(["same"] * n) for n in (75, 0, 0)]
     rows = line_chunks.remove_repeated_passages(documents(spark, texts)).orderBy("doc_id").collect()
     assert [r["text"] for r in rows] == texts
+
+
+def test_passages_of_very_short_lines_are_removed_whole(spark):
+    passages = [words_in_lines([n] * count, f"{n} {i}") for n, count in ((1, 60), (2, 30), (3, 17)) for i in range(8)]
+    table = [line.replace(" ", "\t") for line in words_in_lines([9] * 6, "table")]
+    assert removed_from_second(spark, [*passages, table]) == [len(p) for p in [*passages, table]]
