@@ -119,6 +119,17 @@ def test_suggestions_find_hidden_items_of_the_owners_taste(spark):
     assert hits / 800 > 10 * 5 / 400
 
 
+def test_scores_add_up_the_shares_of_all_partners(spark):
+    rng = random.Random(2)
+    held = {u: set(rng.sample(range(120), 20)) for u in range(60)}
+    owners = {i: {u for u in held if i in held[u]} for i in range(120)}
+    rows = suggest(spark.createDataFrame([(u, i) for u, items in held.items() for i in items], "u int, i int"), "u", "i", k=5).collect()
+    got = {u: {r["rank"]: r["score"] for r in rows if r["u"] == u} for u in held}
+    for u, items in held.items():
+        scores = [sum((len(owners[i] & owners[h]) + 5 * len(owners[i]) / 60) / (len(owners[h]) + 5) for h in items) for i in owners if owners[i] and i not in items]
+        assert [got[u][rank] for rank in range(1, 6)] == pytest.approx(sorted(scores, reverse=True)[:5])
+
+
 def test_subtree_totals_of_a_chain_and_a_bush(spark):
     chain = [(1, n, n - 1 or None, "branch", 1) for n in range(1, 301)]
     bush = [(2, 1, None, "branch", None)] + [(2, n, 1, "leaf", n) for n in range(2, 102)]
