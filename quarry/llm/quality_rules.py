@@ -27,6 +27,9 @@ STOP_WORDS = (
     "el los se del las con una su para al lo como más y no"
 ).split()
 
+# A language code that names another language than these four.
+OTHER_LANGUAGE = r"(?i)^(?!(en|eng|de|deu|ger|fr|fra|fre|es|spa|und)([-_]|$))[a-z]{2,3}([-_]|$)"
+
 
 class Rule(NamedTuple):
     """A document passes if its measure lies between both limits, which count as inside."""
@@ -52,19 +55,18 @@ def measure(df: DataFrame, text: str = "text") -> DataFrame:
     characters; ``n_symbols``: characters of ``#*$%&|<>``; ``n_lines`` and
     ``n_dup_lines``: lines with a word, and those equal to an earlier line;
     ``n_repeat_words``: words inside a window of three words that the text
-    holds twice or more; ``n_stop_words``. Columns with these names are replaced.
+    holds twice or more; ``n_stop_words``, in any case. Columns with these names are replaced.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     words = F.array_remove(F.split(whole, f"[{SPACE}]+"), "")
     lines = F.filter(F.split(whole, "\n"), lambda line: line.rlike(f"[^{SPACE}]"))
-    stops = [*STOP_WORDS, *(w.capitalize() for w in STOP_WORDS)]
     of_words = bind(
         words,
         lambda w: F.struct(
             F.size(w).alias("n_words"),
             F.length(F.array_join(w, "")).alias("word_chars"),
             _repeated(w).alias("n_repeat_words"),
-            F.size(F.filter(w, lambda x: x.isin(stops))).alias("n_stop_words"),
+            F.size(F.filter(w, lambda x: F.lower(x).isin(STOP_WORDS))).alias("n_stop_words"),
         ),
     )
     of_lines = bind(lines, lambda x: F.struct(F.size(x).alias("n_lines"), (F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines")))
@@ -109,7 +111,10 @@ def judge(df: DataFrame, rules: Sequence[Rule] = RULES, base: Sequence[Rule] = B
     """Measure each text and add ``base_failed`` and ``kept``.
 
     ``kept`` is true if the text passes all base rules and all ``rules``. A
-    text without words fails the rule on length.
+    text without words fails the rule on length. The rule on stop words holds
+    only for texts that the list covers: not for those mostly in another script
+    than Latin, nor for those whose ``lang``, if there is such a column, names
+    another language.
     """
     words, lines = F.greatest("n_words", F.lit(1)), F.greatest("n_lines", F.lit(1))
     measures = {
@@ -120,11 +125,21 @@ def judge(df: DataFrame, rules: Sequence[Rule] = RULES, base: Sequence[Rule] = B
         "stop_word_share": F.col("n_stop_words") / words,
         "duplicate_line_share": F.col("n_dup_lines") / lines,
     }
-    passes = [_compiled(measures[rule.measure], rule) for rule in rules]
+    foreign = _other_script(F.col(text))
+    if "lang" in df.columns:
+        foreign = F.coalesce(F.col("lang").rlike(OTHER_LANGUAGE), F.lit(False)) | foreign
+    passes = [_compiled(measures[rule.measure], rule) | (foreign if rule.measure == "stop_word_share" else F.lit(False)) for rule in rules]
     failed = ~_all([_compiled(measures[rule.measure], rule) for rule in base])
     return measure(df, text).withColumns({"base_failed": failed, "kept": ~failed & _all(passes)})
 
 
+def _other_script(text: Column) -> Column:
+    """Whether most letters of a text are not Latin."""
+    latin = F.length(F.regexp_replace(text, r"\P{IsLatin}+", ""))
+    others = F.length(F.regexp_replace(text, r"[\P{L}\p{IsLatin}]+", ""))
+    return F.coalesce(others > latin, F.lit(False))
+
+
 def _compiled(value: Column, rule: Rule) -> Column:
     limits = [value >= rule.least] if rule.least is not None else []
     return _all([*limits, value <= rule.most] if rule.most is not None else limits)

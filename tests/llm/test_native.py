@@ -89,6 +89,19 @@ def test_quality_rules_separate_prose_from_junk(spark, data_root):
     assert share[0, False] > 0.95 * (share[0, False] + share.get((0, True), 0))
 
 
+def test_stop_words_count_only_where_the_list_covers_the_text(spark):
+    def made_up(letters, seed):
+        rng = random.Random(seed)
+        return " ".join("".join(rng.choices(letters, k=7)) for _ in range(80))
+
+    capitals = " ".join(f"{w} THE" for w in made_up("BCDFG", 1).split())
+    texts = [made_up("абвгдежз", 2), made_up("αβγδεζηθ", 3), capitals, made_up("bcdfg", 4), made_up("0123456789", 5), made_up("bcdfg", 6), made_up("bcdfg", 7)]
+    langs = ["en", None, "en", "en", None, "pl", "en-GB"]
+    docs = documents(spark, texts).drop("lang").join(spark.createDataFrame(list(enumerate(langs)), "doc_id bigint, lang string"), "doc_id")
+    for df, kept in ((docs, [True, True, True, False, False, True, False]), (docs.drop("lang"), [True, True, True, False, False, False, False])):
+        assert [r["kept"] for r in quality_rules.judge(df).orderBy("doc_id").collect()] == kept
+
+
 @pytest.mark.parametrize("operator", [quality_rules.judge, line_chunks.remove_repeated_passages])
 def test_empty_tables(spark, operator):
     assert operator(documents(spark, [])).count() == 0
