@@ -18,10 +18,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows_per_cla
     """``text`` and ``label`` of at most ``rows_per_class`` documents of each class.
 
     Documents kept for evaluation and null labels are left out; an id with
-    several labels takes the largest. The choice depends on ids alone, so it
+    several labels takes the largest, and one with several texts the text with
+    the smallest hash. The choice does not depend on the order of rows, so it
     is the same in every run. The ids are few enough to be broadcast, and the
     texts never cross the network but for the chosen ones.
     """
     known = labels.filter(~held_out() & F.col(label).isNotNull()).groupBy("doc_id").agg((F.max(label) > 0).cast("int").alias("label"))
     chosen = [known.filter(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows_per_class) for value in (0, 1)]
-    return docs.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").select("doc_id", "text", "label")
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
+    one_each = rows.groupBy("doc_id", "label").agg(F.min(F.struct(F.xxhash64("text").alias("hash"), "text")).alias("_first"))
+    return one_each.select("doc_id", "_first.text", "label")

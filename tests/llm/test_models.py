@@ -83,3 +83,11 @@ def test_sample_leaves_out_documents_kept_for_evaluation(spark):
     rows = labelled_sample(docs, labels, "toxic", 50).join(docs.select("doc_id", held_out().alias("out")), "doc_id").collect()
     assert not any(r["out"] for r in rows)
     assert [sum(r["label"] == v for r in rows) for v in (0, 1)] == [50, 50]
+
+
+def test_sample_has_one_row_for_each_id(spark):
+    docs = documents(spark, [f"text {i}" for i in range(300)], [i % 30 for i in range(300)])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(30)], "doc_id bigint, toxic int")
+    first, again = (sorted(labelled_sample(d, labels, "toxic", 5).collect()) for d in (docs, docs.orderBy(F.desc("text"))))
+    assert len(first) == len({r["doc_id"] for r in first}) == 10
+    assert first == again
