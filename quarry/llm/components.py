@@ -5,7 +5,7 @@ linked to its smallest one, then its smaller neighbours are. Both keep the
 components and shorten all paths, until every node hangs on the smallest
 node of its component. No step gathers a node's neighbours in one place:
 the smallest neighbour is an aggregate, combined before the shuffle, and it
-reaches the edges by a join.
+reaches the edges by a join that deals a node's edges to many tasks.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.spread import join_spread
 from quarry.sources.workspace import materialize
 
 
@@ -41,11 +42,11 @@ def _fingerprint(edges: DataFrame) -> tuple:
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    linked = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    linked = join_spread(both.filter("b > a"), least, ["a"], "b").select(F.col("b").alias("a"), F.col("m").alias("b"))
     return linked.distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     least = edges.groupBy("a").agg(F.min("b").alias("m"))
-    moved = edges.join(least, "a").filter("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    moved = join_spread(edges, least, ["a"], "b").filter("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
     return moved.unionByName(least.withColumnRenamed("m", "b")).distinct()

@@ -12,7 +12,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import chat, line_chunks, packing, quality_model, quality_rules, sentence_pieces, simhash, token_files, toxicity, vector_search
+from quarry.llm import (
+    chat,
+    close_vectors,
+    line_chunks,
+    packing,
+    phrases,
+    prefix_tree,
+    quality_model,
+    quality_rules,
+    sentence_pieces,
+    simhash,
+    token_files,
+    toxicity,
+    vector_search,
+)
 from quarry.llm.labels import held_out
 from quarry.sources.tables import read_table
 from quarry.sources.workspace import fresh_dir, materialize
@@ -103,6 +117,23 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return vector_search.largest_products(scaled.filter("vec_id % 100 = 0"), scaled)
 
 
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 most strongly bound phrases of each language, of those that occur 100 times or more."""
+    return phrases.collocations(read_table(spark, folder, "documents"))
+
+
+def close_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Links, group and whether it stays for every vector; a cosine of 0.95 links two of them."""
+    return close_vectors.link_close(read_table(spark, folder, "embeddings")).select("vec_id", "n_links", "component_id", "kept")
+
+
+def shared_beginnings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The tree of shared conversation beginnings, each node with a digest of the conversations that end there."""
+    nodes, ends = prefix_tree.prefix_tree(turns, conversations)
+    digested = nodes.join(prefix_tree.digests(ends), prefix_tree.NODE, "left")
+    return digested.select(*nodes.columns, F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
+
+
 def scored_documents(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
     """Scores of all documents with the decision that ``threshold`` makes."""
     return docs.select("doc_id", held_out().alias("held_out"), score.alias("score"), (score >= threshold).cast("int").alias("predicted"))
