@@ -1,20 +1,20 @@
 """Phrases that occur often and stand together more often than chance explains.
 
 A sample proposes phrases. One pass over the whole corpus then counts the
-proposed phrases and their border exactly: those that were not proposed, but
-whose parts without the first and without the last word were. A frequent
-phrase of the border shows that the sample missed something, so another pass
-counts the phrases that build on what was found, until no such phrase is left.
-No phrase can be frequent unless its parts are, so nothing is missed then.
-
-The workers know the proposed phrases from a bit table of fixed size. A phrase
-that shares its bit with another is merely counted without need.
+proposed phrases exactly, and also their border: those that were not proposed,
+but whose parts without the first and without the last word were. No phrase can
+be frequent unless its parts are. So if no phrase of the border is frequent, the
+sample missed nothing. If some are, a second pass counts them and all longer
+phrases that they make possible, and nothing is left to count after that.
+
+The workers know phrases from a bit table of fixed size, and the border is
+counted by hash only. A phrase that shares a bit or a hash with another is merely
+counted without need.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from functools import reduce
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -83,18 +83,19 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int, sample: float) -
     The empty phrase, with 0 ``words``, stands for the number of all words of a language.
     """
     rows = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    hinted = _counted(rows.sample(sample, seed=0), longest, [], "hash bigint, n bigint")
-    proposed = hinted.groupBy("hash").agg(F.sum("n").alias("n")).filter(F.col("n") >= least * sample / 2)
-    filters = [_bit_table(proposed)]
-    found: list[DataFrame] = []
-    while True:
-        counted = _counted(rows, longest, filters, "lang string, phrase string, n bigint").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-        words = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
-        found.append(materialize(counted.filter((F.col("n") >= least) | (F.col("phrase") == "")).withColumn("words", words), "phrases"))
-        hashed = _hashes(found[-1].filter((F.col("words") > 0) & (F.col("words") < longest)), filters[-1])
-        if hashed.filter("not proposed").isEmpty():
-            return reduce(DataFrame.unionByName, found)
-        filters.append(_bit_table(_hashes(reduce(DataFrame.unionByName, found).filter("words > 0"), filters[-1])))
+    sampled = _counted(rows.sample(sample, seed=0), longest).groupBy("hash").agg(F.sum("n").alias("n"))
+    proposed = _bit_table(sampled.filter(F.col("n") >= least * sample / 2))
+    first = _frequent(_counted(rows, longest, proposed), least)
+    found = first.filter("phrase is not null")
+    if not first.filter("phrase is null").isEmpty():
+        found = found.unionByName(_frequent(_counted(rows, longest, proposed, _bit_table(first)), least))
+    words = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
+    return found.select("lang", "phrase", words.alias("words"), "n")
+
+
+def _frequent(counted: DataFrame, least: int) -> DataFrame:
+    totals = counted.groupBy("hash", "lang", "phrase").agg(F.sum("n").alias("n"))
+    return materialize(totals.filter((F.col("n") >= least) | (F.col("phrase") == "")), "phrases")
 
 
 def _bit_table(hashed: DataFrame) -> np.ndarray:
@@ -107,92 +108,84 @@ def _bit_table(hashed: DataFrame) -> np.ndarray:
 
 
 def _holds(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    slot = mixed(hashes) >> np.uint64(64 - FILTER_BITS)
+    slot = hashes >> np.uint64(64 - FILTER_BITS)
     return (table[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
 
 
-def mixed(hashes: np.ndarray) -> np.ndarray:
+def _mixed(hashes: np.ndarray) -> np.ndarray:
     """The hashes with every bit depending on all others."""
     h = (hashes ^ (hashes >> np.uint64(32))) * STEP
     return (h ^ (h >> np.uint64(29))) * STEP
 
 
-def _hashes(phrases: DataFrame, table: np.ndarray) -> DataFrame:
-    """``hash`` of each phrase and whether the bit table holds it."""
-    shared = phrases.sparkSession.sparkContext.broadcast(table)
-
-    def run(batches):
-        for batch in batches:
-            hashes = np.zeros(batch.num_rows, np.uint64)
-            for i, (lang, phrase) in enumerate(zip(batch["lang"].to_pylist(), batch["phrase"].to_pylist(), strict=True)):
-                seed, value = xxhash.xxh64_intdigest(lang), 0
-                for word in phrase.encode().split(b" "):
-                    value = (value * int(STEP) + xxhash.xxh64_intdigest(word, seed)) & 0xFFFFFFFFFFFFFFFF
-                hashes[i] = value
-            yield pa.RecordBatch.from_arrays([pa.array(mixed(hashes).view(np.int64)), pa.array(_holds(shared.value, hashes))], names=["hash", "proposed"])
-
-    return map_arrow(phrases.select("lang", "phrase"), run, "hash bigint, proposed boolean")
-
-
-def _counted(rows: DataFrame, longest: int, filters: Sequence[np.ndarray], schema: str) -> DataFrame:
+def _counted(rows: DataFrame, longest: int, *tables: np.ndarray) -> DataFrame:
     """Phrase counts of each slice of texts, to be added up; see :func:`slice_counts`."""
-    columns = [field.split()[0] for field in schema.split(", ")]
-    shared = [rows.sparkSession.sparkContext.broadcast(table) for table in filters]
+    shared = [rows.sparkSession.sparkContext.broadcast(table) for table in tables]
 
     def run(batches):
-        tables = [table.value for table in shared]
         for part in text_slices(batches, "text", SLICE_BYTES):
             langs = part["lang"].dictionary_encode()
             texts = part["text"].cast(pa.binary())
             for code, lang in enumerate(langs.dictionary.to_pylist()):
                 own = texts.filter(pc.equal(langs.indices, code)).to_pylist()
-                for phrases, hashes, n in slice_counts(own, lang, longest, tables, "phrase" in columns):
-                    values = {"lang": pa.array([lang]).take(pa.array(np.zeros(len(n), np.int8))), "phrase": phrases, "hash": pa.array(hashes.view(np.int64)), "n": pa.array(n)}
-                    yield pa.RecordBatch.from_arrays([values[c] for c in columns], names=columns)
+                for phrases, hashes, n in slice_counts(own, lang, longest, *[table.value for table in shared]):
+                    named = pa.array([lang]).take(pa.array(np.zeros(len(n), np.int8), mask=phrases.is_null().to_numpy(zero_copy_only=False)))
+                    yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), named, phrases, pa.array(n)], names=["hash", "lang", "phrase", "n"])
 
-    return map_arrow(rows, run, schema)
+    return map_arrow(rows, run, "hash bigint, lang string, phrase string, n bigint")
 
 
-def slice_counts(texts: list[bytes], lang: str, longest: int, filters: Sequence[np.ndarray], named: bool = True) -> Iterator[tuple]:
-    """``(phrases, hashes, counts)`` of some texts of one language, for each number of words.
+def slice_counts(texts: list[bytes], lang: str, longest: int, proposed: np.ndarray | None = None, frequent: np.ndarray | None = None) -> Iterator[tuple]:
+    """``(phrases, hashes, counts)`` of some texts of one language; a null phrase is known by its hash only.
 
-    A phrase counts if the last of ``filters`` holds all its parts, and no
-    earlier filter does. Without filters all phrases count, with one also all
-    words and, as the empty phrase, their number.
+    Without bit tables these are all phrases, by hash. With ``proposed`` they are the
+    phrases that it holds, those of its border by hash, and the number of all words
+    as the empty phrase. With ``frequent`` too, they are the phrases that the call
+    without it did not name, unless it counted them or a part of them and
+    ``frequent`` does not hold that.
     """
     tokens = pa.array(STOP.join(texts).translate(FOLD).replace(STOP, b" . ").split(), pa.binary()).dictionary_encode()
     names, at = tokens.dictionary, tokens.indices.to_numpy().astype(np.int64)
     seed = xxhash.xxh64_intdigest(lang)
     word_hash = np.array([xxhash.xxh64_intdigest(name, seed) for name in names.to_pylist()], np.uint64)[at]
-    stop = pc.index(names, pa.scalar(STOP, pa.binary())).as_py()
-    inside = at != stop
-    if named and len(filters) == 1:
-        yield pa.array([""]), np.zeros(1, np.uint64), np.array([inside.sum()])
-
-    code, hashes, phrases = at, word_hash, names.cast(pa.string())
-    # What each filter would have counted of the present length.
-    counts = [inside for _ in filters or [None]]
+    # Whether the phrase from a place on may have frequent extensions, and whether the first pass thought so.
+    open_now = open_before = at != pc.index(names, pa.scalar(STOP, pa.binary())).as_py()
+    if proposed is not None and frequent is None:
+        yield pa.array([""]), np.zeros(1, np.uint64), np.array([open_now.sum()])
+
+    code, hashes = np.zeros(len(at), np.int64), np.zeros(len(at), np.uint64)
     for length in range(1, longest + 1):
         if length > 1:
-            counts = [part[:-1] & part[1:] for part in members]
-            hashes = hashes[:-1] * STEP + word_hash[length - 1 :]
-        if not counts[-1].any():
+            open_now, open_before = open_now[:-1] & open_now[1:], open_before[:-1] & open_before[1:]
+        places = np.flatnonzero(open_now)
+        if not len(places):
             return
-        places = np.flatnonzero(counts[-1])
-        last = at[places + length - 1]
-        ids, unique = pd.factorize(last if length == 1 else code[places] * len(names) + last)
+        # The number of the phrase without its last word, and that word, tell phrases apart.
+        ids, unique = pd.factorize(code[places] * len(names) + at[places + length - 1])
         first = np.empty(len(unique), np.int64)
         first[ids[::-1]] = places[::-1]
-        if length > 1 and named:
-            phrases = pc.binary_join_element_wise(phrases.take(pa.array(code[first])), names.cast(pa.string()).take(pa.array(at[first + length - 1])), " ")
-        elif length == 1:
-            phrases = names.cast(pa.string()).take(pa.array(unique))
-        code = np.zeros(len(hashes), np.int64)
         code[places] = ids
-        new = np.ones(len(unique), bool) if length > 1 or len(filters) < 2 else np.zeros(len(unique), bool)
-        for earlier in counts[:-1]:
-            new &= ~earlier[first]
-        if new.any():
-            kept = np.flatnonzero(new)
-            yield phrases.take(pa.array(kept)) if named else None, mixed(hashes[first[kept]]), np.bincount(ids, minlength=len(unique))[kept]
-        members = [part & _holds(table, hashes) for part, table in zip(counts, filters, strict=True)] if filters else counts
+        hashes = hashes[: len(open_now)] * STEP + word_hash[length - 1 :]
+        keys, n = _mixed(hashes[first]), np.bincount(ids)
+
+        if proposed is None:
+            named, given, goes_on = np.zeros(len(n), bool), np.ones(len(n), bool), None
+        else:
+            named = before = _holds(proposed, keys) & open_before[first]
+            given = goes_on = np.ones(len(n), bool)
+            if frequent is None:
+                goes_on = named
+            else:
+                goes_on = _holds(frequent, keys) | ~open_before[first]
+                named = given = goes_on & ~before
+            open_now, open_before = np.zeros(len(open_now), bool), np.zeros(len(open_now), bool)
+            open_now[places], open_before[places] = goes_on[ids], before[ids]
+        told = np.flatnonzero(given)
+        if len(told):
+            yield _names(names, at, first[told], length, named[told]), keys[told], n[told]
+
+
+def _names(names: pa.Array, at: np.ndarray, first: np.ndarray, length: int, named: np.ndarray) -> pa.Array:
+    """The phrases of ``length`` words from each place on, null where not ``named``."""
+    words = [names.take(pa.array(at[first + i], mask=~named)).cast(pa.string()) for i in range(length)]
+    return pc.binary_join_element_wise(*words, " ")
