@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Seconds that one task handles at a time for one key.
-STRETCH = 6 * 3600
+# Microseconds that one task handles at a time for one key.
+STRETCH = 6 * 3600 * 1_000_000
 
 
 def carry_last(df: DataFrame, by: Sequence[str], order_by: Sequence[str], stretch: Column, value: Column, name: str) -> DataFrame:
@@ -42,23 +42,22 @@ def carry_last(df: DataFrame, by: Sequence[str], order_by: Sequence[str], stretc
     return joined.select(*[c for c in df.columns if c != name], name)
 
 
-def latest_before(left: DataFrame, right: DataFrame, by: str, time: str, tie: str, name: str = "latest", stretch: int = STRETCH) -> DataFrame:
-    """As-of join: for each row of ``left`` the latest row of ``right`` with the same ``by`` and a smaller ``time``.
+def latest_before(left: DataFrame, right: DataFrame, by: str, at: str, tie: str, name: str, stretch: int = STRETCH) -> DataFrame:
+    """As-of join: for each row of ``left`` the latest row of ``right`` with the same ``by`` and a smaller ``at``.
 
-    Adds ``name``, a struct of the found row's columns; null if there is none, or
-    if the row's own ``by`` or ``time`` is null. Of several rows of ``right`` at the
-    same time, the one with the greatest ``tie`` counts. Every row of ``left`` is
-    kept once. ``stretch`` is in seconds.
+    ``at`` is a number, such as microseconds since 1970; with negated numbers the
+    next row after each is found. Adds ``name``, a struct of the found row's
+    columns; null if there is none, or if the row's own ``by`` or ``at`` is null. Of
+    several rows of ``right`` at the same ``at``, the one with the greatest ``tie``
+    counts. Every row of ``left`` is kept once.
     """
-    found = F.struct(*right.columns)
-    asked = left.select(F.col(by).alias("_by"), F.col(time).alias("_time"), F.lit(0).alias("_side"), F.lit(None).cast(right.schema[tie].dataType).alias("_tie"), F.struct(*left.columns).alias("_left"))
-    given = right.filter(F.col(by).isNotNull() & F.col(time).isNotNull()).select(
-        F.col(by).alias("_by"), F.col(time).alias("_time"), F.lit(1).alias("_side"), F.col(tie).alias("_tie"), found.alias("_right")
-    )
+    placed = F.col(by).isNotNull() & F.col(at).isNotNull()
+    no_tie = F.lit(None).cast(right.schema[tie].dataType)
+    key = [F.col(by).alias("_by"), F.col(at).alias("_at")]
+    asked = left.filter(placed).select(*key, F.lit(0).alias("_side"), no_tie.alias("_tie"), F.struct(*left.columns).alias("_left"))
+    given = right.filter(placed).select(*key, F.lit(1).alias("_side"), F.col(tie).alias("_tie"), F.struct(*right.columns).alias("_right"))
     # At the same time the asking row comes first, so it sees only rows before it.
-    events = asked.filter(F.col("_by").isNotNull() & F.col("_time").isNotNull()).unionByName(given, allowMissingColumns=True)
-    seconds = F.unix_seconds(F.col("_time").cast("timestamp"))
-    carried = carry_last(events, ["_by"], ["_time", "_side", "_tie"], F.floor(seconds / stretch), F.col("_right"), "_found")
+    events = asked.unionByName(given, allowMissingColumns=True)
+    carried = carry_last(events, ["_by"], ["_at", "_side", "_tie"], F.floor(F.col("_at") / stretch), F.col("_right"), "_found")
     answered = carried.filter("_side = 0").select("_left.*", F.col("_found").alias(name))
-    unplaced = asked.filter(F.col("_by").isNull() | F.col("_time").isNull()).select("_left.*")
-    return answered.unionByName(unplaced, allowMissingColumns=True)
+    return answered.unionByName(left.filter(~placed), allowMissingColumns=True)

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.numbering import sums_before
+
 # Seconds that one task handles at a time for one key.
 STRETCH = 6 * 3600
 
@@ -53,3 +55,24 @@ def busiest_span(events: DataFrame, key: str, time: str, seconds: int) -> DataFr
     best = F.max(F.struct("n_peak", (-F.col("second")).alias("before"))).alias("best")
     per_stretch = counted.groupBy(key, "_stretch").agg(best).select(key, "best.n_peak", (-F.col("best.before")).alias("second"))
     return per_stretch.groupBy(key).agg(best).select(key, "best.n_peak", (-F.col("best.before")).alias("start"))
+
+
+def count_overlaps(spans: DataFrame, others: DataFrame, name: str) -> DataFrame:
+    """Add ``name``: how many of ``others`` are under way at any moment of each span.
+
+    Both have whole numbers ``first`` and ``last``, both included; a span without
+    ``last`` never ends. Nothing is matched one by one: the others that have begun
+    by the end of the span, less those that ended before it began, remain. Their
+    running totals have one row per moment, however many spans share it.
+    """
+    nothing = F.lit(0).cast("bigint")
+    began = others.groupBy(F.col("first").alias("moment")).agg(F.count(F.lit(1)).alias("began"))
+    ended = others.groupBy((F.col("last") + 1).alias("moment")).agg(F.count(F.lit(1)).alias("ended"))
+    asked = spans.select(F.explode(F.array("first", "last")).alias("moment")).filter("moment is not null").distinct()
+    changes = began.unionByName(ended, allowMissingColumns=True).unionByName(asked, allowMissingColumns=True)
+    moments = changes.groupBy("moment").agg(*[F.coalesce(F.sum(c), nothing).alias(c) for c in ("began", "ended")])
+    begun = sums_before(moments, ["moment"], "began", "begun").select("moment", (F.col("begun") + F.col("began")).alias("begun"), "ended")
+    totals = sums_before(begun, ["moment"], "ended", "gone").select("moment", "begun", (F.col("gone") + F.col("ended")).alias("gone"))
+    from_start = spans.join(totals.select(F.col("moment").alias("first"), "gone"), "first")
+    to_end = from_start.join(totals.select(F.col("moment").alias("last"), "begun"), "last", "left")
+    return to_end.withColumn(name, F.coalesce("begun", F.lit(others.count())) - F.col("gone")).select(*spans.columns, name)

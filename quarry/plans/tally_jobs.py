@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.changes import changed_keys
 from quarry.operators.combine import CounterStore, merge_sum
 from quarry.operators.frames import frame_averages
 from quarry.operators.numbering import index_rows
@@ -30,6 +31,13 @@ SELECT batch, pos, s AS window_sum, s / 3.0 AS window_avg FROM (
 ) WHERE c = 3
 """
 
+TALLY_CHANGES_SQL = """
+SELECT coalesce(a.key, b.key) AS key, CASE WHEN a.key IS NULL THEN 'added' WHEN b.key IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       a.value AS old_value, b.value AS new_value
+FROM (SELECT DISTINCT * FROM tally_updates WHERE batch = 1) a FULL JOIN (SELECT DISTINCT * FROM tally_updates WHERE batch = 2) b ON a.key = b.key
+WHERE a.value IS DISTINCT FROM b.value OR a.key IS NULL OR b.key IS NULL
+"""
+
 # A numbering bucket holds 2**KEY_BITS consecutive keys of one batch.
 KEY_BITS = 16
 
@@ -68,3 +76,9 @@ def moving_sum(spark: SparkSession, folder: str, width: int = 3) -> DataFrame:
     )
     sums = frame_averages(numbered, "pos", "value", width=width, group_by=["batch"])
     return sums.select("batch", "pos", F.col("window_sum").cast("bigint").alias("window_sum"), "window_avg")
+
+
+def tally_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys added, removed or given another value from batch 1, the old version, to batch 2."""
+    old, new = (_tallies(spark, folder).filter(F.col("batch") == batch) for batch in (1, 2))
+    return changed_keys(old, new, "key", "value")
