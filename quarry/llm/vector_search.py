@@ -2,10 +2,11 @@
 
 Vectors and queries are dealt into blocks, and each pair of blocks is one
 task's work. Both blocks are indexed by a cover tree, whose nodes hold their
-points within a covering radius of a centre. Two nodes are compared by the
-largest inner product that their centres and radii allow; if it is below the
+points within a covering radius of a centre. Each leaf of queries first looks at
+the leaves that lie best for it. Then pairs of nodes are opened from the roots
+down. Their centres and radii allow a largest inner product; if that is below the
 worst kth score found so far by any query of the query node, the whole pair is
-dropped.
+dropped. All vectors that remain for a leaf of queries are scored together.
 """
 
 from __future__ import annotations
@@ -19,9 +20,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.batches import ship_package
+from quarry.llm.chunk_table import spans
 
-LEAF = 256
-CENTRES = 64
+# Vectors and queries of a leaf; vectors that are scored together; children of a node.
+LEAF = 32
+QUERY_LEAF = 64
+TOGETHER = 2048
+CENTRES = 16
 NO_ID = np.iinfo(np.int64).min
 FOUND = ["query_id", "_query", "vec_id", "score"]
 
@@ -75,93 +80,121 @@ def _by_length(table: pa.Table):
         yield *(pc.fill_null(rows.column(name), NO_ID).to_numpy() for name in names), matrix
 
 
-class Node(NamedTuple):
-    """Points ``start`` to ``end`` of a tree, all within ``radius`` of ``centre``."""
+class Tree(NamedTuple):
+    """Nodes of a cover tree, the root first and the children of a node side by side.
+
+    Node i holds the points ``start[i]`` to ``end[i]``, all within ``radius[i]`` of ``centre[i]``.
+    """
 
     centre: np.ndarray
-    length: float
-    radius: float
-    start: int
-    end: int
-    children: tuple
+    length: np.ndarray
+    radius: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    child: np.ndarray
+    children: np.ndarray
 
 
-def cover_tree(points: np.ndarray) -> tuple[np.ndarray, Node]:
-    """An order of the points in which every node is a range, and the root.
+def cover_tree(points: np.ndarray, leaf: int = LEAF) -> tuple[np.ndarray, Tree]:
+    """An order of the points in which every node is a range, and the tree.
 
-    Each level halves the covering radius. Centres that would cover fewer than
-    :data:`LEAF` points get no node of their own; these points, and those that
-    :data:`CENTRES` centres leave uncovered, are dealt into leaves.
+    Centres of a node's children are taken from its points, each as far as possible
+    from those before it, until all points lie within half of the node's radius or
+    there are :data:`CENTRES`. Each point goes to its nearest centre. Nodes of up to
+    ``leaf`` points have no children.
     """
-    order: list[np.ndarray] = []
-
-    def build(rows: np.ndarray, start: int) -> Node:
-        centre = points[rows[0]]
-        apart = np.linalg.norm(points[rows] - centre, axis=1)
-        radius, children = float(apart.max()), []
-        if len(rows) <= LEAF or not radius:
-            order.append(rows)
-        else:
-            rest, at, scattered = rows, start, []
-            for _ in range(CENTRES):
-                near = np.linalg.norm(points[rest] - points[rest[0]], axis=1) <= radius / 2
-                part, rest = rest[near], rest[~near]
-                if LEAF <= len(part) < len(rows):
-                    children.append(build(part, at))
-                    at += len(part)
-                else:
-                    scattered.append(part)
-                if not len(rest):
-                    break
-            loose = np.concatenate([*scattered, rest])
-            for i in range(0, len(loose), LEAF):
-                children.append(build(loose[i : i + LEAF], at))
-                at = children[-1].end
-        return Node(centre, float(np.linalg.norm(centre)), radius, start, start + len(rows), tuple(children))
-
-    root = build(np.arange(len(points)), 0)
-    return np.concatenate(order), root
+    order = np.arange(len(points))
+    nodes = [(order[0], 0, len(points))]
+    rows = []
+    for centre, start, end in nodes:
+        held = order[start:end].copy()
+        apart = np.linalg.norm(points[held] - points[centre], axis=1)
+        radius, child, centres = apart.max(), len(nodes), [centre]
+        if len(held) > leaf and radius:
+            nearest = np.zeros(len(held), np.int64)
+            while len(centres) < CENTRES and (apart.max() > radius / 2 or len(centres) == 1):
+                centres.append(held[apart.argmax()])
+                new = np.linalg.norm(points[held] - points[centres[-1]], axis=1)
+                nearest[new < apart] = len(centres) - 1
+                apart = np.minimum(apart, new)
+            order[start:end] = held[np.argsort(nearest, kind="stable")]
+            ends = start + np.cumsum(np.bincount(nearest, minlength=len(centres)))
+            nodes += zip(centres, [start, *ends[:-1].tolist()], ends.tolist(), strict=True)
+        rows.append((centre, radius, start, end, child, len(nodes) - child))
+    centre, radius, start, end, child, children = map(np.array, zip(*rows, strict=True))
+    return order, Tree(points[centre], np.linalg.norm(points[centre], axis=1), radius, start, end, child, children)
 
 
 def _search_block(query_ids: np.ndarray, numbers: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> list[pa.Array]:
     """The best ``k`` of the vectors for each query, unranked."""
-    (query_order, query_root), (order, root) = cover_tree(queries), cover_tree(vectors)
-    queries, query_ids, numbers = queries[query_order], query_ids[query_order], numbers[query_order]
-    vectors, ids = vectors[order], ids[order]
-    scores = np.full((len(queries), k), -np.inf)
-    found = np.zeros((len(queries), k), np.int64)
-
-    def bound(q: Node, v: Node) -> float:
-        most = q.centre @ v.centre + q.radius * v.length + v.radius * q.length + q.radius * v.radius
-        return most + 1e-9 * abs(most) + 1e-6
-
-    stack = [(bound(query_root, root), query_root, root)]
-    while stack:
-        most, q, v = stack.pop()
-        if most < scores[q.start : q.end, -1].min():
-            continue
-        if not q.children and not v.children:
-            _compare(q, v, queries, vectors, query_ids, ids, scores, found)
-            continue
-        # Open the wider node; the most promising pair comes off the stack first.
-        pairs = [(a, v) for a in q.children] if q.children and (not v.children or q.radius > v.radius) else [(q, b) for b in v.children]
-        stack += sorted(((bound(*pair), *pair) for pair in pairs), key=lambda x: x[0])
+    order, scores, found, _ = best_products(query_ids, queries, ids, vectors, k)
     row, column = np.nonzero(np.isfinite(scores))
     hits = found[row, column]
-    return [pa.array(query_ids[row]), pa.array(numbers[row]), pa.array(hits, mask=hits == NO_ID), pa.array(scores[row, column].astype(np.int64))]
-
-
-def _compare(q: Node, v: Node, queries, vectors, query_ids, ids, scores, found) -> None:
-    """Score all vectors of one leaf for all queries of another and keep the best."""
-    k, ids = scores.shape[1], ids[v.start : v.end]
-    products = queries[q.start : q.end] @ vectors[v.start : v.end].T
-    products[query_ids[q.start : q.end, None] == ids] = -np.inf
-    for row in np.flatnonzero((products >= scores[q.start : q.end, -1:]).any(1)):
-        own = q.start + row
-        better = np.flatnonzero(products[row] >= scores[own, -1])
+    return [pa.array(query_ids[order][row]), pa.array(numbers[order][row]), pa.array(hits, mask=hits == NO_ID), pa.array(scores[row, column].astype(np.int64))]
+
+
+def best_products(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """An order of the queries, their ``k`` best scores and the ids with them, and how many pairs were scored."""
+    (query_order, q), (order, v) = cover_tree(queries, QUERY_LEAF), cover_tree(vectors)
+    queries, query_ids, vectors, ids = queries[query_order], query_ids[query_order], vectors[order], ids[order]
+    scores, found = np.full((len(queries), k), -np.inf), np.zeros((len(queries), k), np.int64)
+    scored = 0
+
+    def score(a: int, leaves: np.ndarray) -> int:
+        rows, columns = slice(q.start[a], q.end[a]), spans(v.start[leaves], v.end[leaves] - v.start[leaves])
+        _keep_best(queries[rows] @ vectors[columns].T, query_ids[rows], ids[columns], scores[rows], found[rows])
+        return (q.end[a] - q.start[a]) * len(columns)
+
+    q_leaves, v_leaves = np.flatnonzero(q.children == 0), np.flatnonzero(v.children == 0)
+    promising = q.centre[q_leaves] @ v.centre[v_leaves].T
+    first = {}
+    for a, products in zip(q_leaves.tolist(), promising, strict=True):
+        best = np.argsort(-products)
+        enough = 1 + np.searchsorted(np.cumsum((v.end - v.start)[v_leaves[best]]), 2 * k + LEAF)
+        first[a] = v_leaves[best[:enough]]
+        scored += score(a, first[a])
+
+    worst = np.array([scores[a:b, -1].min() for a, b in zip(q.start, q.end, strict=True)])
+    a, b, done = np.zeros(1, np.int64), np.zeros(1, np.int64), []
+    while len(a):
+        most = np.einsum("ij,ij->i", q.centre[a], v.centre[b]) + q.radius[a] * v.length[b] + v.radius[b] * q.length[a] + q.radius[a] * v.radius[b]
+        most += 1e-9 * np.abs(most) + 1e-6
+        near = most >= worst[a]
+        a, b, most = a[near], b[near], most[near]
+        leaf = (q.children[a] == 0) & (v.children[b] == 0)
+        done.append((a[leaf], b[leaf], most[leaf]))
+        a, b = a[~leaf], b[~leaf]
+        # The wider node is opened.
+        wider = (v.children[b] == 0) | ((q.children[a] > 0) & (q.radius[a] > v.radius[b]))
+        a, b = (
+            np.concatenate([spans(q.child[a[wider]], q.children[a[wider]]), np.repeat(a[~wider], v.children[b[~wider]])]),
+            np.concatenate([np.repeat(b[wider], q.children[a[wider]]), spans(v.child[b[~wider]], v.children[b[~wider]])]),
+        )
+
+    a, b, most = map(np.concatenate, zip(*done, strict=True))
+    by_promise = np.lexsort((-most, a))
+    a, b, most = a[by_promise], b[by_promise], most[by_promise]
+    for leaf in np.unique(a).tolist():
+        own = slice(*np.searchsorted(a, [leaf, leaf + 1]))
+        left = ~np.isin(b[own], first[leaf])
+        leaves, bounds = b[own][left], most[own][left]
+        while len(leaves):
+            take = 1 + np.searchsorted(np.cumsum(v.end[leaves] - v.start[leaves]), TOGETHER)
+            scored += score(leaf, leaves[:take])
+            near = bounds[take:] >= scores[q.start[leaf] : q.end[leaf], -1].min()
+            leaves, bounds = leaves[take:][near], bounds[take:][near]
+    return query_order, scores, found, scored
+
+
+def _keep_best(products: np.ndarray, query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, found: np.ndarray) -> None:
+    """Put those of the products that are among a query's best into ``scores``, and their ids into ``found``."""
+    k = scores.shape[1]
+    products[query_ids[:, None] == ids] = -np.inf
+    for row in np.flatnonzero((products >= scores[:, -1:]).any(1)):
+        better = np.flatnonzero(products[row] >= scores[row, -1])
         if len(better) > 4 * k:
             # No more than k of them can matter, but for ties with the kth.
             better = better[products[row, better] >= np.partition(products[row, better], -k)[-k]]
-        merged, names = np.append(scores[own], products[row, better]), np.append(found[own], ids[better])
+        merged, names = np.append(scores[row], products[row, better]), np.append(found[row], ids[better])
         best = np.lexsort((names, -merged))[:k]
-        scores[own], found[own] = merged[best], names[best]
+        scores[row], found[row] = merged[best], names[best]

@@ -46,12 +46,23 @@ def test_fewer_vectors_than_asked_and_empty_tables(spark):
 
 def test_every_node_covers_its_points():
     points = np.random.default_rng(0).normal(size=(3000, 5))
-    order, root = vector_search.cover_tree(points)
+    points[100:400] = points[7]
+    order, tree = vector_search.cover_tree(points)
     assert sorted(order) == list(range(3000))
-    stack = [root]
-    while stack:
-        node = stack.pop()
-        inside = points[order[node.start : node.end]]
-        assert (np.linalg.norm(inside - node.centre, axis=1) <= node.radius + 1e-9).all()
-        assert not node.children or [node.children[0].start, node.children[-1].end] == [node.start, node.end]
-        stack += node.children
+    for i in range(len(tree.radius)):
+        inside = points[order[tree.start[i] : tree.end[i]]]
+        assert (np.linalg.norm(inside - tree.centre[i], axis=1) <= tree.radius[i] + 1e-9).all()
+        below = range(tree.child[i], tree.child[i] + tree.children[i])
+        assert [tree.end[c] for c in below] == [*[tree.start[c] for c in below][1:], *[tree.end[i]] * bool(below)]
+
+
+def test_clustered_vectors_need_few_products():
+    rng = np.random.default_rng(3)
+    points = np.floor(1024 * (rng.normal(size=(40, 64))[rng.integers(0, 40, 9000)] + rng.normal(size=(9000, 64)) * 0.1))
+    ids, queries = np.arange(9000), points[:1000]
+    order, scores, found, scored = vector_search.best_products(ids[:1000], queries, ids, points, 10)
+    assert scored < 0.3 * 1000 * 9000
+    products = queries[order] @ points.T
+    products[np.arange(1000), order] = -np.inf
+    assert (scores == -np.sort(-products, axis=1)[:, :10]).all()
+    assert (products[np.arange(1000)[:, None], found] == scores).all()
