@@ -32,19 +32,23 @@ ARROW_BLANKS = re.sub(r"\\[ux]([0-9a-f]+)", r"\\x{\1}", BLANKS)
 
 
 class ByteBpe:
-    """A byte-level BPE tokenizer of the ``tokenizers`` library."""
+    """A byte-level BPE tokenizer of the ``tokenizers`` library.
+
+    The names of special tokens in a text become those tokens, or ordinary text
+    with ``plain_names``.
+    """
 
     # A space followed by another blank or the end: the cut beside it may move.
     uneven = f" (?:[{ARROW_BLANKS}]|$)"
     first_is_word = False
     _runs = re.compile(f"[{BLANKS}]*[^{BLANKS}]+|[{BLANKS}]+")
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, plain_names: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = plain_names
         pieces = [self._tokenizer.id_to_token(i) or "" for i in range(self._tokenizer.get_vocab_size())]
         self.starts_chunk = np.array([p.startswith("Ġ") for p in pieces])
 
@@ -205,9 +209,9 @@ def _room(values: np.ndarray, used: int, more: int) -> np.ndarray:
 
 
 @lru_cache(maxsize=2)
-def byte_bpe_table(path: str) -> ChunkTable:
+def byte_bpe_table(path: str, plain_names: bool = False) -> ChunkTable:
     """The chunk table of a byte-level BPE file, kept by a Python worker across its tasks."""
-    return ChunkTable(ByteBpe(path))
+    return ChunkTable(ByteBpe(path, plain_names))
 
 
 @lru_cache(maxsize=2)

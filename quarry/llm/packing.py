@@ -27,17 +27,19 @@ from quarry.sources.workspace import materialize
 PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, part int, nth bigint"
 
 
-def text_pieces(df: DataFrame, tokenizer: str, sequence: int = 2048, end_id: int = 1) -> DataFrame:
+def text_pieces(df: DataFrame, tokenizer: str, sequence: int = 2048, end_id: int = 1, plain_names: bool = False) -> DataFrame:
     """Encode ``text`` and cut each document into pieces of at most ``sequence`` ids.
 
     A document is its ids and ``end_id``; a null or empty text has that id
     alone. All pieces but the last of a document fill a whole sequence.
     ``part`` and ``nth`` number the pieces of one length: ``nth`` counts from 0
-    within ``part``. Other columns are ignored.
+    within ``part``. Other columns are ignored, null and repeated ids are kept.
+    A special token's name in a text becomes that token, as in the library; with
+    ``plain_names`` it is ordinary text, which is safer for texts from outside.
     """
 
     def pieces(batches):
-        table, seen = byte_bpe_table(tokenizer), np.zeros(sequence + 1, np.int64)
+        table, seen = byte_bpe_table(tokenizer, plain_names), np.zeros(sequence + 1, np.int64)
         for rows in text_slices(batches, "text"):
             ids, tokens = with_end(*table.encode(rows.column("text")), end_id)
             cuts = -(-tokens // sequence)

@@ -30,19 +30,21 @@ BLOCK_SCHEMA = "shard int, start bigint, doc_ids array<bigint>, counts array<big
 DOCUMENT_SCHEMA = "shard int, start bigint, doc_id bigint, n_tokens bigint, ids binary"
 
 
-def write_token_files(df: DataFrame, path: str, tokenizer: str, end_id: int = 0) -> None:
+def write_token_files(df: DataFrame, path: str, tokenizer: str, end_id: int = 0, plain_names: bool = False) -> None:
     """Encode ``text`` with the byte-level BPE file ``tokenizer`` and write token files to ``path``.
 
     Every document ends with ``end_id``, so a null or empty text has that id
     alone. Null ids come first; rows with equal ids are kept, ordered by a
     hash of their text, so that one id with very many rows spreads over
-    several shards. Other columns are ignored.
+    several shards. Other columns are ignored. A special token's name in a text
+    becomes that token, as in the library; with ``plain_names`` it is ordinary
+    text, which is safer for texts from outside.
     """
     order = [F.col("doc_id"), F.xxhash64("text")]
     rows = df.select(F.col("doc_id").cast("bigint"), "text").repartitionByRange(*order).sortWithinPartitions(*order)
 
     def blocks(batches):
-        table, start = byte_bpe_table(tokenizer), 0
+        table, start = byte_bpe_table(tokenizer, plain_names), 0
         for part in text_slices(batches, "text"):
             ids, counts = with_end(*table.encode(part.column("text")), end_id)
             coded = simple8b.encode(ids)

@@ -20,9 +20,9 @@ BYTE_BPE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def whole_text_ids(texts):
+def whole_text_ids(texts, plain_names=False):
     tokenizer = Tokenizer.from_file(BYTE_BPE)
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = plain_names
     return [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
@@ -40,14 +40,15 @@ def test_simple8b_packs_small_values_densely():
     assert len(words) == 18  # 60 one-bit values in a word
 
 
-def test_token_files_hold_every_document_in_order(spark):
+@pytest.mark.parametrize("plain_names", [False, True])
+def test_token_files_hold_every_document_in_order(spark, plain_names):
     texts = [*odd_texts(300), prose(3000, 1)]
     ids = [None, None, *range(len(texts) - 4, 0, -1), 7, 7]
     path = fresh_dir(spark, "token-files")
-    token_files.write_token_files(documents(spark, texts, ids).withColumn("start", F.lit("clash")), path, BYTE_BPE)
+    token_files.write_token_files(documents(spark, texts, ids).withColumn("start", F.lit("clash")), path, BYTE_BPE, plain_names=plain_names)
     rows = token_files.read_token_files(spark, path).orderBy("start").collect()
     got = [(r["doc_id"], np.frombuffer(r["ids"], "<u4").tolist()) for r in rows]
-    want = [(i, [*found, 0]) for i, found in zip(ids, whole_text_ids(texts), strict=True)]
+    want = [(i, [*found, 0]) for i, found in zip(ids, whole_text_ids(texts, plain_names), strict=True)]
     def key(row):
         return row[0] is not None, row[0] or 0, row[1]
 
