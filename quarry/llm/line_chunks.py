@@ -11,8 +11,9 @@ case: from each line on, and up to each line, the shortest run of lines that
 reaches a number of words is a chunk too. A repeated passage with that many
 words holds such runs, and together they cover all its lines.
 
-Chunks are compared by hash first. Only those whose hash occurs again are
-compared byte by byte, and every occurrence but the first is removed.
+Chunks are compared by hash first. Those whose hash occurs again are compared
+line by line: by the hashes of their lines, and each of these lines byte by byte,
+once for every document. Every occurrence but the first is removed.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.expressions import bind
+from quarry.sources.workspace import materialize
 
 CUTS = 4
 LONG_LINE = 50
@@ -44,7 +46,7 @@ def remove_repeated_passages(df: DataFrame, cuts: int = CUTS, long_line: int = L
     docs = df.drop("removed_lines").withColumns({"_id": F.col("doc_id"), "_text_hash": F.xxhash64("text")})
     chunks = docs.select(*KEY, F.explode(_chunks(F.col("text"), cuts, long_line, least_words)).alias("_chunk")).select(*KEY, "_chunk.*")
     repeated = chunks.groupBy("hash").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("hash")
-    suspects = chunks.join(repeated, "hash")
+    suspects = materialize(chunks.join(repeated, "hash"), "suspects")
 
     extras = _later_copies(docs, suspects)
     lines = F.array_distinct(F.flatten(F.collect_list(F.sequence("start", F.col("end") - 1))))
@@ -69,16 +71,29 @@ def _by_key(docs: DataFrame, other: DataFrame, how: str) -> DataFrame:
 def _later_copies(docs: DataFrame, suspects: DataFrame) -> DataFrame:
     """Occurrences of chunks that equal an earlier one byte by byte.
 
-    Should different chunks share a 64-bit hash, none of them counts as a copy.
+    Should different chunks or different lines share a 64-bit hash, no chunk
+    with that hash or such a line counts as a copy.
     """
     listed = suspects.groupBy(*KEY).agg(F.collect_set(F.struct("hash", "start", "end")).alias("_chunks"))
-    bodies = bind(
-        F.split("text", "\n"),
-        lambda line: F.transform("_chunks", lambda c: F.struct(c["hash"].alias("hash"), c["start"].alias("start"), F.array_join(F.slice(line, c["start"] + 1, c["end"] - c["start"]), "\n").alias("body"))),
+
+    def parts(line: Column, hashes: Column) -> Column:
+        """The chunks with the hashes of their lines, and all lines in them with their text."""
+        chunks = F.transform("_chunks", lambda c: F.struct(c["hash"].alias("hash"), c["start"].alias("start"), F.slice(hashes, c["start"] + 1, c["end"] - c["start"]).alias("lines"), F.lit(None).cast("string").alias("text")))
+        places = F.array_distinct(F.flatten(F.transform("_chunks", lambda c: F.sequence(c["start"], c["end"] - 1))))
+        lines = F.transform(places, lambda i: F.struct(F.get(hashes, i).alias("hash"), F.lit(None).cast("int").alias("start"), F.lit(None).cast("array<bigint>").alias("lines"), F.get(line, i).alias("text")))
+        return F.concat(chunks, lines)
+
+    both = bind(F.split("text", "\n"), lambda line: bind(F.transform(line, lambda x: F.xxhash64(x)), lambda hashes: parts(line, hashes)))
+    read = _by_key(docs.select(*KEY, "text"), listed, "inner").select(*KEY, F.explode(both).alias("_c")).select(*KEY, "_c.*")
+    place = F.when(F.col("start").isNotNull(), F.struct(*PLACE))
+    compared = read.groupBy("hash", F.col("start").isNull().alias("_line")).agg(
+        F.min(place).alias("_first"), F.min("lines").alias("_lines"), (F.min("lines").eqNullSafe(F.max("lines")) & F.min("text").eqNullSafe(F.max("text"))).alias("_equal")
     )
-    read = _by_key(docs.select(*KEY, "text"), listed, "inner").select(*KEY, F.explode(bodies).alias("_c")).select(*KEY, "_c.*")
-    first = read.groupBy("hash").agg(F.min(F.struct(*PLACE)).alias("_first"), F.min("body").alias("_least"), F.max("body").alias("_most"))
-    equal = first.filter("_least = _most").select("hash", "_first")
+    compared = materialize(compared, "repeated-chunks")
+    equal = compared.filter("not _line and _equal")
+    unlike = compared.filter("_line and not _equal").select(F.col("hash").alias("_other"))
+    doubtful = equal.select("hash", F.explode("_lines").alias("_other")).join(unlike, "_other").select("hash")
+    equal = equal.join(doubtful, "hash", "left_anti").select("hash", "_first")
     same_text = F.struct(*KEY).eqNullSafe(F.struct(*[F.col("_first")[k].alias(k) for k in KEY]))
     overlaps = same_text & (F.col("start") - F.col("_first")["start"] < F.col("end") - F.col("start"))
     return suspects.join(equal, "hash").filter(~overlaps).select(*KEY, "start", "end")

@@ -175,3 +175,30 @@ def test_passages_of_very_short_lines_are_removed_whole(spark):
     passages = [words_in_lines([n] * count, f"{n} {i}") for n, count in ((1, 60), (2, 30), (3, 17)) for i in range(8)]
     table = [line.replace(" ", "\t") for line in words_in_lines([9] * 6, "table")]
     assert removed_from_second(spark, [*passages, table]) == [len(p) for p in [*passages, table]]
+
+
+def runs_of(lines, least):
+    """From each line on, and up to each line, the shortest run of lines with ``least`` words."""
+    size = [line.count(" ") + line.count("\t") + 1 for line in lines]
+    found = set()
+    for i in range(len(lines)):
+        found |= {(i, j) for j in range(i + 1, len(lines) + 1) if sum(size[i:j]) >= least > sum(size[i : j - 1])}
+        found |= {(j, i + 1) for j in range(i + 1) if sum(size[j : i + 1]) >= least > sum(size[j + 1 : i + 1])}
+    return found
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_long_passages_match_plain_python(spark, seed):
+    rng = random.Random(seed)
+    texts = ["\n".join(rng.choice(["", "a", "b c", "d\te f", "g h i j k l", " ", "é 😀"]) for _ in range(rng.randint(1, 14))) for _ in range(60)]
+    first, removed = {}, [set() for _ in texts]
+    for doc, text in enumerate(texts):
+        lines = text.split("\n")
+        for start, end in sorted(runs_of(lines, 6)):
+            at = first.setdefault(tuple(lines[start:end]), (doc, start))
+            if at[0] != doc or start - at[1] >= end - start:
+                removed[doc] |= set(range(start, end))
+    want = ["\n".join(line for i, line in enumerate(t.split("\n")) if i not in gone) for t, gone in zip(texts, removed, strict=True)]
+    out = line_chunks.remove_repeated_passages(documents(spark, texts), cuts=0, long_line=6).orderBy("doc_id").collect()
+    assert [r["text"] for r in out] == want
+    assert [r["removed_lines"] for r in out] == [len(gone) for gone in removed]
