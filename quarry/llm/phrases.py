@@ -1,15 +1,15 @@
 """Phrases that occur often and stand together more often than chance explains.
 
 A sample proposes phrases. One pass over the whole corpus then counts the
-proposed phrases exactly, and also their border: those that were not proposed,
-but whose parts without the first and without the last word were. No phrase can
-be frequent unless its parts are. So if no phrase of the border is frequent, the
-sample missed nothing. If some are, a second pass counts them and all longer
-phrases that they make possible, and nothing is left to count after that.
-
-The workers know phrases from a bit table of fixed size, and the border is
-counted by hash only. A phrase that shares a bit or a hash with another is merely
-counted without need.
+proposed phrases and their border: those that were not proposed, but whose parts
+without the first and without the last word were. No phrase can be frequent
+unless its parts are. So if no phrase of the border is frequent, the sample missed
+nothing. The last pass counts the frequent phrases by name, and with those of the
+border also all longer ones that they make possible. Nothing is left after that.
+
+The first pass tells phrases apart by hash, and the workers know the results from
+bit tables of fixed size. A phrase that shares a bit or a hash with another is
+merely counted without need.
 """
 
 from __future__ import annotations
@@ -25,14 +25,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.batches import map_arrow, text_slices
+from quarry.llm.spread import join_spread
 from quarry.operators.ranking import top_k_per_group
 from quarry.sources.workspace import materialize
 
 # Lower-cases A to Z, makes every end of a piece a full stop and every tab a space.
 FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\v\f\r\t", b"abcdefghijklmnopqrstuvwxyz" + b"." * 9 + b" ")
 STOP = b"."
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 16 << 20
 FILTER_BITS = 27
+COUNT_BITS = 8
+MOST = (1 << COUNT_BITS) - 1
 STEP = np.uint64(0x9E3779B97F4A7C15)
 UNKNOWN = "und"
 
@@ -71,7 +74,7 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, k: int = 2
     free = parts.join(within[0].unionByName(within[1]).distinct(), ["lang", "phrase"], "left_anti")
 
     score = F.expr("(1000 * cast(a as decimal(16,0)) * cast(total as decimal(16,0))) div (cast(l as decimal(18,0)) * cast(r as decimal(18,0)))")
-    scored = free.join(totals, "lang").withColumn("score", score)
+    scored = join_spread(free, totals, ["lang"], "phrase").withColumn("score", score)
     weakest = scored.groupBy("lang", "phrase").agg(F.min(F.struct("score", "cut", "a", "l", "r", F.col("total").alias("n"))).alias("_weakest")).select("lang", "phrase", "_weakest.*")
     best = top_k_per_group(weakest, ["lang"], [F.desc("score"), F.desc("a"), F.col("phrase")], k)
     return best.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
@@ -83,25 +86,24 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int, sample: float) -
     The empty phrase, with 0 ``words``, stands for the number of all words of a language.
     """
     rows = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    sampled = _counted(rows.sample(sample, seed=0), longest).groupBy("hash").agg(F.sum("n").alias("n"))
-    proposed = _bit_table(sampled.filter(F.col("n") >= least * sample / 2))
-    first = _frequent(_counted(rows, longest, proposed), least)
-    found = first.filter("phrase is not null")
-    if not first.filter("phrase is null").isEmpty():
-        found = found.unionByName(_frequent(_counted(rows, longest, proposed, _bit_table(first)), least))
+    proposed = _bit_table(_hash_totals(_counted(rows.sample(sample, seed=0), longest)), least * sample / 2)
+    frequent = _bit_table(_hash_totals(_counted(rows, longest, proposed)), least)
+    totals = _counted(rows, longest, proposed, frequent).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     words = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
-    return found.select("lang", "phrase", words.alias("words"), "n")
+    return materialize(totals.filter((F.col("n") >= least) | (F.col("phrase") == "")).withColumn("words", words), "phrases")
 
 
-def _frequent(counted: DataFrame, least: int) -> DataFrame:
-    totals = counted.groupBy("hash", "lang", "phrase").agg(F.sum("n").alias("n"))
-    return materialize(totals.filter((F.col("n") >= least) | (F.col("phrase") == "")), "phrases")
+def _hash_totals(counted: DataFrame) -> DataFrame:
+    """``hash, n`` from packed counts. These are few bytes and rarely repeat within a task, so they are added up after the shuffle only."""
+    key = F.shiftrightunsigned("packed", COUNT_BITS)
+    return counted.repartition(key).groupBy(key.alias("hash")).agg(F.sum(F.col("packed").bitwiseAND(F.lit(MOST))).alias("n"))
 
 
-def _bit_table(hashed: DataFrame) -> np.ndarray:
-    """A table of ``2**FILTER_BITS`` bits with the bit of each ``hash`` set, built in pieces of 64 bits."""
-    slot = F.shiftrightunsigned("hash", 64 - FILTER_BITS)
-    words = hashed.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits")).toArrow()
+def _bit_table(totals: DataFrame, least: float) -> np.ndarray:
+    """A table of ``2**FILTER_BITS`` bits with the bit of each ``hash`` set that has ``least`` counts, built in pieces of 64 bits."""
+    slot = F.shiftrightunsigned("hash", 64 - COUNT_BITS - FILTER_BITS).alias("slot")
+    pieces = totals.filter(F.col("n") >= least).select(slot).groupBy(F.shiftright("slot", 6).alias("at"))
+    words = pieces.agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits")).toArrow()
     table = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
     table[words["at"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
     return table
@@ -119,7 +121,10 @@ def _mixed(hashes: np.ndarray) -> np.ndarray:
 
 
 def _counted(rows: DataFrame, longest: int, *tables: np.ndarray) -> DataFrame:
-    """Phrase counts of each slice of texts, to be added up; see :func:`slice_counts`."""
+    """Phrase counts of each slice of texts, to be added up; see :func:`slice_counts`.
+
+    With both tables these are ``lang, phrase, n``, else ``packed`` hashes and counts.
+    """
     shared = [rows.sparkSession.sparkContext.broadcast(table) for table in tables]
 
     def run(batches):
@@ -128,36 +133,45 @@ def _counted(rows: DataFrame, longest: int, *tables: np.ndarray) -> DataFrame:
             texts = part["text"].cast(pa.binary())
             for code, lang in enumerate(langs.dictionary.to_pylist()):
                 own = texts.filter(pc.equal(langs.indices, code)).to_pylist()
-                for phrases, hashes, n in slice_counts(own, lang, longest, *[table.value for table in shared]):
-                    named = pa.array([lang]).take(pa.array(np.zeros(len(n), np.int8), mask=phrases.is_null().to_numpy(zero_copy_only=False)))
-                    yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), named, phrases, pa.array(n)], names=["hash", "lang", "phrase", "n"])
+                for found, n in slice_counts(own, lang, longest, *[table.value for table in shared]):
+                    if len(shared) == 2:
+                        yield pa.RecordBatch.from_arrays([pa.array([lang]).take(pa.array(np.zeros(len(n), np.int8))), found, pa.array(n)], names=["lang", "phrase", "n"])
+                    else:
+                        yield pa.RecordBatch.from_arrays([pa.array(pack(found, n).view(np.int64))], names=["packed"])
+
+    return map_arrow(rows, run, "lang string, phrase string, n bigint" if len(tables) == 2 else "packed bigint")
 
-    return map_arrow(rows, run, "hash bigint, lang string, phrase string, n bigint")
+
+def pack(hashes: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Hashes with a count in their last :data:`COUNT_BITS` bits; greater counts take several."""
+    times = -(-n // MOST)
+    counts = np.full(times.sum(), MOST)
+    counts[np.cumsum(times) - 1] = n - (times - 1) * MOST
+    return (np.repeat(hashes, times) & ~np.uint64(MOST)) | counts.astype(np.uint64)
 
 
 def slice_counts(texts: list[bytes], lang: str, longest: int, proposed: np.ndarray | None = None, frequent: np.ndarray | None = None) -> Iterator[tuple]:
-    """``(phrases, hashes, counts)`` of some texts of one language; a null phrase is known by its hash only.
+    """Phrases of some texts of one language with their counts, one number of words at a time.
 
-    Without bit tables these are all phrases, by hash. With ``proposed`` they are the
-    phrases that it holds, those of its border by hash, and the number of all words
-    as the empty phrase. With ``frequent`` too, they are the phrases that the call
-    without it did not name, unless it counted them or a part of them and
-    ``frequent`` does not hold that.
+    Without bit tables these are the hashes of all phrases. With ``proposed`` they
+    are those of the phrases that it holds and of their border. With ``frequent``
+    too, they are the names of the phrases among these that it holds and of all
+    that these may be parts of, and the number of all words as the empty phrase.
     """
     tokens = pa.array(STOP.join(texts).translate(FOLD).replace(STOP, b" . ").split(), pa.binary()).dictionary_encode()
     names, at = tokens.dictionary, tokens.indices.to_numpy().astype(np.int64)
     seed = xxhash.xxh64_intdigest(lang)
     word_hash = np.array([xxhash.xxh64_intdigest(name, seed) for name in names.to_pylist()], np.uint64)[at]
-    # Whether the phrase from a place on may have frequent extensions, and whether the first pass thought so.
-    open_now = open_before = at != pc.index(names, pa.scalar(STOP, pa.binary())).as_py()
-    if proposed is not None and frequent is None:
-        yield pa.array([""]), np.zeros(1, np.uint64), np.array([open_now.sum()])
+    # Where phrases start that may be parts of others to count, and where they do so by the proposals alone.
+    going = hinted = at != pc.index(names, pa.scalar(STOP, pa.binary())).as_py()
+    if frequent is not None:
+        yield pa.array([""]), np.array([going.sum()])
 
     code, hashes = np.zeros(len(at), np.int64), np.zeros(len(at), np.uint64)
     for length in range(1, longest + 1):
         if length > 1:
-            open_now, open_before = open_now[:-1] & open_now[1:], open_before[:-1] & open_before[1:]
-        places = np.flatnonzero(open_now)
+            going, hinted = going[:-1] & going[1:], hinted[:-1] & hinted[1:]
+        places = np.flatnonzero(going)
         if not len(places):
             return
         # The number of the phrase without its last word, and that word, tell phrases apart.
@@ -165,27 +179,17 @@ def slice_counts(texts: list[bytes], lang: str, longest: int, proposed: np.ndarr
         first = np.empty(len(unique), np.int64)
         first[ids[::-1]] = places[::-1]
         code[places] = ids
-        hashes = hashes[: len(open_now)] * STEP + word_hash[length - 1 :]
+        hashes = hashes[: len(going)] * STEP + word_hash[length - 1 :]
         keys, n = _mixed(hashes[first]), np.bincount(ids)
-
+        if frequent is None:
+            yield keys, n
         if proposed is None:
-            named, given, goes_on = np.zeros(len(n), bool), np.ones(len(n), bool), None
-        else:
-            named = before = _holds(proposed, keys) & open_before[first]
-            given = goes_on = np.ones(len(n), bool)
-            if frequent is None:
-                goes_on = named
-            else:
-                goes_on = _holds(frequent, keys) | ~open_before[first]
-                named = given = goes_on & ~before
-            open_now, open_before = np.zeros(len(open_now), bool), np.zeros(len(open_now), bool)
-            open_now[places], open_before[places] = goes_on[ids], before[ids]
-        told = np.flatnonzero(given)
-        if len(told):
-            yield _names(names, at, first[told], length, named[told]), keys[told], n[told]
-
-
-def _names(names: pa.Array, at: np.ndarray, first: np.ndarray, length: int, named: np.ndarray) -> pa.Array:
-    """The phrases of ``length`` words from each place on, null where not ``named``."""
-    words = [names.take(pa.array(at[first + i], mask=~named)).cast(pa.string()) for i in range(length)]
-    return pc.binary_join_element_wise(*words, " ")
+            continue
+        counted = hinted[first]
+        hint = counted & _holds(proposed, keys)
+        goes_on = hint if frequent is None else ~counted | _holds(frequent, keys)
+        going, hinted = np.zeros(len(going), bool), np.zeros(len(going), bool)
+        going[places], hinted[places] = goes_on[ids], hint[ids]
+        if frequent is not None and goes_on.any():
+            words = [names.take(pa.array(at[first[goes_on] + i])).cast(pa.string()) for i in range(length)]
+            yield pc.binary_join_element_wise(*words, " "), n[goes_on]
