@@ -24,8 +24,8 @@ STEPS = 2
 
 
 def distinct_nodes(nodes: DataFrame) -> DataFrame:
-    """One row per (tree_id, node_id); repeated deliveries of a node count once."""
-    return nodes.dropDuplicates(["tree_id", "node_id"])
+    """Each node once; repeated deliveries of a node are equal in all columns."""
+    return nodes.distinct()
 
 
 def _double(state: DataFrame) -> DataFrame:

@@ -237,8 +237,7 @@ DEDUP_REPEATED_LINES_SQL = "SELECT DISTINCT file_name, line_no, line FROM purcha
 def dedup_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """One row per (file_name, line_no): repeated deliveries of a line dropped.
 
-    Copies are equal in every column, so keeping any one is exact; the
-    de-duplication is combined map-side before the shuffle on the key.
+    Copies are equal in every column, so distinct rows are enough; they are
+    found by a hash table, before and after the shuffle, without sorting.
     """
-    lines = read_table(spark, folder, "purchase_lines")
-    return lines.dropDuplicates(["file_name", "line_no"]).select("file_name", "line_no", "line")
+    return read_table(spark, folder, "purchase_lines").select("file_name", "line_no", "line").distinct()

@@ -316,9 +316,8 @@ def word_count_report(spark: SparkSession, folder: str, out_dir: str | None = No
     """The whole word-count job, with its outputs written under ``out_dir``.
 
     Writes ``word_counts`` (word, n), ``line_stats`` (line_index, n_words,
-    duplicates) and ``stopwords``; prints and returns the one-row summary
-    computed from the written counts, so the text is scanned and tokenised
-    once for it.
+    duplicates), ``stopwords`` and ``summary``; prints and returns the one-row
+    summary. It is computed once, from the written counts.
     """
     out = out_dir or fresh_dir(spark, "word_count_report")
     lines = text_lines(spark, folder)
@@ -328,7 +327,8 @@ def word_count_report(spark: SparkSession, folder: str, out_dir: str | None = No
     stopwords(spark, folder).write.parquet(f"{out}/stopwords")
     counts = spark.read.parquet(f"{out}/word_counts")
     stop = spark.read.parquet(f"{out}/stopwords")
-    summary = summary_from_counts(counts, stop, k)
+    summary_from_counts(counts, stop, k).write.parquet(f"{out}/summary")
+    summary = spark.read.parquet(f"{out}/summary")
     summary.show(truncate=False)
     return summary
 

@@ -1,12 +1,14 @@
 """Cases at the edges of size and form: empty tables, odd fields, cycles, large means, many files."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import ordering, sampling
 from quarry.operators.combine import CounterStore
 from quarry.operators.hierarchy import node_levels
-from quarry.plans import log_jobs, name_jobs, number_jobs, purchase_jobs, text_jobs
+from quarry.plans import log_jobs, name_jobs, number_jobs, purchase_jobs, text_jobs, tree_jobs
 from quarry.sources import fresh_dir
 
 LINES = "file_name string, line_no int, line string"
@@ -109,3 +111,9 @@ def test_batches_are_folded_in_once(spark):
         assert {(r["key"], r["value"]) for r in store.apply_all(df).collect()} == {(1, 12), (2, 1), (9, 1)}
     assert store.applied().count() == 3
     assert not store.apply(3, df.select("key", "value"))
+
+
+def test_repeated_rows_are_dropped_without_sorting(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    for job in (purchase_jobs.dedup_repeated_lines, tree_jobs.tree_sum, tree_jobs.tree_leaf_sum):
+        assert "SortAggregate" not in job(spark, folder)._jdf.queryExecution().executedPlan().toString()
