@@ -1,4 +1,4 @@
-"""Events in time: visits separated by silence, and the busiest span of each key.
+"""Events in time: visits separated by silence, the busiest span of each key, and how many spans overlap.
 
 Events are first counted per key and second, so a key's rows are bounded by the
 time that passed and not by its events. Both operators then work on stretches
@@ -76,3 +76,24 @@ def count_overlaps(spans: DataFrame, others: DataFrame, name: str) -> DataFrame:
     from_start = spans.join(totals.select(F.col("moment").alias("first"), "gone"), "first")
     to_end = from_start.join(totals.select(F.col("moment").alias("last"), "begun"), "last", "left")
     return to_end.withColumn(name, F.coalesce("begun", F.lit(others.count())) - F.col("gone")).select(*spans.columns, name)
+
+
+def most_at_once(spans: DataFrame, seconds: int) -> DataFrame:
+    """Per period of ``seconds``, the most spans under way at one moment: ``period, n_most, start``.
+
+    ``spans`` have whole seconds ``first`` and ``last``, both included. Periods are
+    counted from 1970, ``start`` is the earliest moment with that many, and periods
+    without any span are left out. Spans are added up per moment, so neither long
+    nor numerous ones are copied into the periods that they reach.
+    """
+    begins = spans.groupBy(F.col("first").alias("moment")).agg(F.count(F.lit(1)).alias("change"))
+    ends = spans.groupBy((F.col("last") + 1).alias("moment")).agg((-F.count(F.lit(1))).alias("change"))
+    # A period may begin while spans are under way, so its first second is a moment too.
+    reach = [F.floor(end / seconds) * seconds for end in (F.min("first"), F.max("last"))]
+    every = spans.agg(F.sequence(*reach, F.lit(seconds).cast("bigint")).alias("starts"))
+    starts = every.select(F.explode("starts").alias("moment"), F.lit(0).cast("bigint").alias("change"))
+    moments = begins.unionByName(ends).unionByName(starts).groupBy("moment").agg(F.sum("change").alias("change"))
+    running = sums_before(moments, ["moment"], "change", "before").withColumn("n", F.col("before") + F.col("change"))
+    best = F.max(F.struct("n", (-F.col("moment")).alias("before"))).alias("best")
+    per_period = running.filter("n > 0").groupBy(F.floor(F.col("moment") / seconds).alias("period")).agg(best)
+    return per_period.select("period", F.col("best.n").alias("n_most"), (-F.col("best.before")).alias("start"))

@@ -14,7 +14,7 @@ from quarry.functions.records import access_log_time
 from quarry.operators.asof import STRETCH, carry_last
 from quarry.operators.quantiles import exact_quantiles
 from quarry.operators.ranking import rank_all, top_k_per_group
-from quarry.operators.spans import busiest_span, count_overlaps, visits
+from quarry.operators.spans import busiest_span, count_overlaps, most_at_once, visits
 from quarry.plans.common import access_log, strip_sql, tokens_sql
 from quarry.sources import fresh_dir, read_table
 from quarry.sources.workspace import materialize
@@ -60,6 +60,14 @@ FROM (SELECT client, time, sum(begins) OVER (PARTITION BY client ORDER BY time)
 GROUP BY client, visit
 """
 
+PEAK_VISITS_PER_HOUR_SQL = f"""
+WITH v AS (SELECT session_start AS first, session_end AS last FROM ({CLIENT_SESSIONS_SQL})),
+     h AS (SELECT unnest(generate_series(date_trunc('hour', min(first)), max(last), INTERVAL 1 HOUR)) AS hour FROM v),
+     m AS (SELECT DISTINCT moment FROM (SELECT first AS moment FROM v UNION ALL SELECT hour FROM h)),
+     n AS (SELECT moment, count(*) AS n FROM m JOIN v ON moment BETWEEN first AND last GROUP BY moment)
+SELECT date_trunc('hour', moment) AS hour, max(n) AS n_visits, arg_max(moment, (n, -epoch(moment))) AS peak_start FROM n GROUP BY 1
+"""
+
 CLIENT_PEAK_RATE_SQL = f"""
 SELECT client, n AS n_peak, time AS peak_start
 FROM (SELECT client, time, n, row_number() OVER (PARTITION BY client ORDER BY n DESC, time) AS place
@@ -182,6 +190,16 @@ def client_peak_rate(spark: SparkSession, folder: str, seconds: int = 60) -> Dat
     return found.select("client", "n_peak", F.timestamp_seconds("start").alias("peak_start"))
 
 
+def peak_visits_per_hour(spark: SparkSession, folder: str, gap: int = 1800) -> DataFrame:
+    """The most client visits under way at one moment of each UTC hour, to plan server capacity.
+
+    ``peak_start`` is the earliest moment with that many. A visit counts from its first request to its last.
+    """
+    under_way = materialize(visits(timed_requests(spark, folder), "client", "time", gap).select("first", "last"), "visits")
+    found = most_at_once(under_way, 3600)
+    return found.select(F.timestamp_seconds(F.col("period") * 3600).alias("hour"), F.col("n_most").alias("n_visits"), F.timestamp_seconds("start").alias("peak_start"))
+
+
 def bytes_per_client(spark: SparkSession, folder: str) -> DataFrame:
     """Response bytes per client, most first; a missing or unreadable size counts 0.
 

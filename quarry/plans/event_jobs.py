@@ -6,14 +6,13 @@ the job's result in DuckDB SQL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.times import DAY, wall_micros
 from quarry.operators.asof import latest_before
 from quarry.sources import read_table
 
-DAY = 86_400_000_000
-
 PURCHASE_LAST_CLICK_SQL = """
 WITH e AS (SELECT DISTINCT * FROM events)
 SELECT p.event_id, p.user_id, p.ts, p.value, c.click.event_id AS click_id, c.click.ts AS click_ts
@@ -37,15 +36,9 @@ GROUP BY 1
 """
 
 
-def _microseconds(ts: Column) -> Column:
-    """A wall-clock time as a number that does not depend on the session's time zone."""
-    second = F.date_part(F.lit("SECOND"), ts) * 1_000_000
-    return F.unix_date(F.to_date(ts)).cast("bigint") * DAY + (F.hour(ts) * 60 + F.minute(ts)).cast("bigint") * 60_000_000 + second.cast("bigint")
-
-
 def _events(spark: SparkSession, folder: str) -> DataFrame:
     """All events once, with ``at``, their time in microseconds."""
-    return read_table(spark, folder, "events").distinct().withColumn("at", _microseconds(F.col("ts")))
+    return read_table(spark, folder, "events").distinct().withColumn("at", wall_micros(F.col("ts")))
 
 
 def purchase_last_click(spark: SparkSession, folder: str) -> DataFrame:
