@@ -24,10 +24,11 @@ class WindowNetwork:
             # The gates lie side by side: update, reset, candidate.
             self.weights |= {f"{way}_x": rng.normal(0, 0.4, (inputs, 3 * hidden)), f"{way}_h": rng.normal(0, 0.3, (hidden, 3 * hidden)), f"{way}_b": np.zeros(3 * hidden)}
 
-    def cast(self, kind: type) -> WindowNetwork:
-        """The same network with weights of another float type."""
-        self.weights = {name: w.astype(kind) for name, w in self.weights.items()}
-        return self
+    def copy(self, kind: type) -> WindowNetwork:
+        """A network with the same weights as another float type."""
+        other = WindowNetwork(1, self.hidden)
+        other.weights = {name: w.astype(kind) for name, w in self.weights.items()}
+        return other
 
     def _run(self, x: np.ndarray, way: str, trace: list | None) -> np.ndarray:
         h = self.hidden
@@ -58,7 +59,7 @@ class WindowNetwork:
         return _sigmoid(pooled @ self.weights["out"] + self.weights["bias"])
 
     def backward(self, x: np.ndarray, labels: np.ndarray) -> tuple[dict[str, np.ndarray], float]:
-        """Gradients of the mean log loss, and the loss."""
+        """Gradients of the mean log loss by the weights and, as ``inputs``, by ``x``; and the loss."""
         trace: dict = {}
         chance = np.clip(self.forward(x, trace), 1e-7, 1 - 1e-7)
         loss = -np.mean(labels * np.log(chance) + (1 - labels) * np.log(1 - chance))
@@ -73,14 +74,15 @@ class WindowNetwork:
         inner = score[:, :, None] * w["focus"] * (1 - hidden**2)
         grads["attend"] = np.einsum("wsi,wsh->ih", states, inner)
         into = weight[:, :, None] * pooled[:, None, :] + inner @ w["attend"].T
+        grads["inputs"] = np.zeros_like(x)
         for i, way in enumerate(("ahead", "back")):
-            grads |= self._through_time(x, way, trace["steps"][way], into[:, :, i * self.hidden : (i + 1) * self.hidden])
+            grads |= self._through_time(x, way, trace["steps"][way], into[:, :, i * self.hidden : (i + 1) * self.hidden], grads["inputs"])
         return grads, float(loss)
 
-    def _through_time(self, x: np.ndarray, way: str, steps: list, into: np.ndarray) -> dict[str, np.ndarray]:
+    def _through_time(self, x: np.ndarray, way: str, steps: list, into: np.ndarray, inputs: np.ndarray) -> dict[str, np.ndarray]:
         h, wh = self.hidden, self.weights[f"{way}_h"]
         dx, dh, db = (np.zeros_like(self.weights[f"{way}_{part}"]) for part in "xhb")
-        carried = np.zeros((len(x), h))
+        carried = np.zeros((len(x), h), x.dtype)
         for t, state, update, reset, candidate in reversed(steps):
             carried = carried + into[:, t]
             d_candidate = carried * update * (1 - candidate**2)
@@ -92,6 +94,7 @@ class WindowNetwork:
             dh[:, 2 * h :] += (reset * state).T @ d_candidate
             all_gates = np.concatenate([gates, d_candidate], axis=1)
             dx += x[:, t].T @ all_gates
+            inputs[:, t] += all_gates @ self.weights[f"{way}_x"].T
             db += all_gates.sum(0)
             carried = carried * (1 - update) + through * reset + gates @ wh[:, : 2 * h].T
         return {f"{way}_x": dx, f"{way}_h": dh, f"{way}_b": db}
@@ -107,7 +110,8 @@ class Adam:
 
     def step(self, grads: dict[str, np.ndarray]) -> None:
         self.steps += 1
-        for name, grad in grads.items():
+        for name in self.mean:
+            grad = grads[name]
             self.mean[name] += 0.1 * (grad - self.mean[name])
             self.square[name] += 0.001 * (grad**2 - self.square[name])
             mean, square = self.mean[name] / (1 - 0.9**self.steps), self.square[name] / (1 - 0.999**self.steps)

@@ -1,17 +1,14 @@
 """Toxicity scores from a recurrent network over overlapping windows of words.
 
-Each word enters the network as a few numbers: how much the word itself, and
-the character n-grams in it, speak for toxic documents. The n-grams carry over
-to spellings and inflections that no labelled document had. A document is as
-toxic as its worst window.
-
-Words without any such evidence all enter as zeros, so windows made of them
-alone have the same score. It is computed once; every other window is run.
+The network learns a vector for every word and for the character n-grams in it,
+together with its own weights; both are found by hash, so any word has an input
+and spellings that no labelled document had share n-grams with known ones. A
+document is as toxic as its worst window.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType
 
-from quarry.llm.batches import extended, map_arrow, text_slices
+from quarry.llm.batches import extended, map_arrow, text_slices, texts_of
 from quarry.llm.chunk_table import spans
 from quarry.llm.labels import labelled_sample
 from quarry.llm.recurrent import Adam, WindowNetwork
@@ -27,100 +24,98 @@ from quarry.llm.recurrent import Adam, WindowNetwork
 WINDOW = 32
 STRIDE = WINDOW // 2
 GRAMS = (3, 4, 5)
-# Log odds from which a word or n-gram counts as evidence, and the documents that must hold it.
-LEAST_ODDS = 2.0
-LEAST_DOCS = 3
-STEPS = 300
-BATCH = 128
+PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡¿«»„“”‘’…"
+# Words and n-grams share 2**BUCKET_BITS vectors of SIZE numbers.
+BUCKET_BITS, SIZE = 15, 8
+STEPS, BATCH = 600, 128
+# Steps with windows of toxic documents at random, before the highest ones are known; then steps between looking for them.
+FIRST_STEPS, STEPS_BETWEEN = 150, 75
+# The vectors learn by plain steps, so that words seen often learn more than chance companions.
+VECTOR_RATE = 1.0
+# Share of words hidden from the network while it learns.
+HIDDEN = 0.1
 # Windows scored together, which bounds memory.
 TOGETHER = 8192
-MAX_WORDS = 500_000
-
-
-def grams(word: str, n: int) -> set[str]:
-    """The character n-grams of a word with marked ends."""
-    marked = f"^{word}$"
-    return {marked[i : i + n] for i in range(len(marked) - n + 1)}
-
-
-def plain(word: str) -> str:
-    """A word in lower case without the punctuation around it."""
-    return word.lower().strip("!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡¿«»„“”‘’…")
-
-
-def evidence(texts: list[str], labels: np.ndarray) -> list[dict[str, float]]:
-    """Log odds of words and of n-grams of each length, for those that speak for toxic documents."""
-    seen = (Counter(), Counter())
-    for text, label in zip(texts, labels, strict=True):
-        seen[int(label)].update({plain(w) for w in set(text.split())} - {""})
-    docs = [max(1, int((labels == value).sum())) for value in (0, 1)]
-
-    def odds(clean: Counter, toxic: Counter) -> dict[str, float]:
-        found = {key: np.log((n + 0.5) / (docs[1] + 1)) - np.log((clean[key] + 0.5) / (docs[0] + 1)) for key, n in toxic.items() if n >= LEAST_DOCS}
-        return {key: float(value) for key, value in found.items() if value >= LEAST_ODDS}
-
-    tables = [odds(*seen)]
-    for n in GRAMS:
-        counted = (Counter(), Counter())
-        for words, counts in zip(seen, counted, strict=True):
-            for word, times in words.items():
-                for gram in grams(word, n):
-                    counts[gram] += times
-        tables.append(odds(*counted))
-    return tables
-
-
-class WordInputs(dict):
-    """Rows of ``vectors`` by word as written; row 0 is the word without evidence."""
-
-    def __init__(self, tables: list[dict[str, float]]):
-        super().__init__()
-        self.tables, self.vectors = tables, [np.zeros(len(tables))]
-
-    def __missing__(self, word: str) -> int:
-        bare = plain(word)
-        values = [self.tables[0].get(bare, 0.0), *(max((table.get(g, 0.0) for g in grams(bare, n)), default=0.0) for n, table in zip(GRAMS, self.tables[1:], strict=True))]
-        row = 0
-        if any(values):
-            row = len(self.vectors)
-            self.vectors.append(np.array(values) / 5)
-        self[word] = row
-        return row
-
-    def windows(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """``(document, inputs, blank)``: windows with evidence, and whether a document has one without.
-
-        Windows of :data:`WINDOW` words start at every :data:`STRIDE` words until
-        one reaches the end; missing words at the end enter as zeros.
-        """
-        if len(self) > MAX_WORDS:
-            self.clear()
-            self.vectors = self.vectors[:1]
-        words = pc.utf8_split_whitespace(pc.fill_null(texts, ""))
-        counts = pc.list_value_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
-        distinct = words.flatten().dictionary_encode()
-        known = np.array([self[w] for w in distinct.dictionary.to_numpy(zero_copy_only=False).tolist()], np.int64)
-        rows = known[distinct.indices.to_numpy()] if len(known) else np.empty(0, np.int64)
-        total = np.maximum(1, -(-(counts - WINDOW) // STRIDE) + 1)
-        start = np.cumsum(counts) - counts
-
-        marked = np.flatnonzero(rows)
-        doc = np.searchsorted(start + counts, marked, side="right")
-        last = np.minimum((marked - start[doc]) // STRIDE, total[doc] - 1)
-        offsets = np.cumsum(total) - total
-        holds = (last > 0) & (marked - start[doc] < (last - 1) * STRIDE + WINDOW)
-        found = np.unique(np.concatenate([offsets[doc] + last, (offsets[doc] + last - 1)[holds]]))
-        doc = np.searchsorted(offsets + total, found, side="right")
-        first = (found - offsets[doc]) * STRIDE
-        there = np.minimum(WINDOW, counts[doc] - first)
-        inputs = np.zeros((len(found), WINDOW), np.int64)
-        inputs.ravel()[spans(np.arange(len(found)) * WINDOW, there)] = rows[spans(start[doc] + first, there)]
-        blank = np.bincount(doc, minlength=len(counts)) < total
-        return doc, _first_uses(inputs), blank
+# Odd multipliers that spread hashes; n-grams of each length, and whole words, get their own start.
+_MIX = np.uint64(0x9E3779B97F4A7C15)
+_KINDS = np.arange(max(GRAMS) + 1, dtype=np.uint64) * np.uint64(0xD1B54A32D192ED03)
+
+
+class WordForms:
+    """The hashed parts of words: each whole word and its n-grams, in lower case without punctuation around it."""
+
+    def __init__(self, words: pa.StringArray):
+        marked = pc.binary_join_element_wise("^", pc.utf8_trim(pc.utf8_lower(words), PUNCTUATION), "$", "")
+        lengths = pc.utf8_length(marked).to_numpy(zero_copy_only=False).astype(np.int64)
+        codes = np.frombuffer("".join(marked.to_pylist()).encode("utf-32-le"), np.uint32).astype(np.uint64) + np.uint64(1)
+        starts = np.cumsum(lengths) - lengths
+        self.n = len(words)
+        # For each kind of part: the words that have any, how many, and the buckets of all.
+        self.kinds: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        filled = np.flatnonzero(lengths > 2)
+        if not len(filled):
+            return
+        powers = np.cumprod(np.full(lengths.max(), _MIX))
+        places = np.arange(len(codes)) - np.repeat(starts, lengths)
+        whole = np.add.reduceat(codes * powers[places], starts)[filled]
+        self.kinds.append((filled, np.ones(len(filled), np.int64), self._buckets(whole, 0)))
+        for n in GRAMS:
+            counts = np.maximum(0, lengths - n + 1)
+            counts[lengths <= 2] = 0
+            some = np.flatnonzero(counts)
+            at = spans(starts[some], counts[some])
+            value = np.zeros(len(at), np.uint64)
+            for i in range(n):
+                value = value * _MIX + codes[at + i]
+            self.kinds.append((some, counts[some], self._buckets(value, n)))
+        self.weight = 1 / np.sqrt(np.maximum(1, sum(np.bincount(some, counts, self.n) for some, counts, _ in self.kinds)))[:, None]
+
+    @staticmethod
+    def _buckets(value: np.ndarray, kind: int) -> np.ndarray:
+        value = (value ^ (value >> np.uint64(29))) * _MIX + _KINDS[kind]
+        return (((value ^ (value >> np.uint64(32))) * _MIX) >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
+
+    def vectors(self, table: np.ndarray) -> np.ndarray:
+        """One input vector for each word; zeros for words of punctuation alone."""
+        out = np.zeros((self.n, table.shape[1]), table.dtype)
+        for some, counts, buckets in self.kinds:
+            if len(some):
+                out[some] += np.add.reduceat(table[buckets], np.cumsum(counts) - counts, 0)
+        return out * self.weight.astype(table.dtype) if self.kinds else out
+
+    def learn(self, table: np.ndarray, grads: np.ndarray, rate: float) -> None:
+        """Move the vectors in ``table`` against the gradients of the words' inputs."""
+        if not self.kinds:
+            return
+        grads = grads * self.weight * rate
+        for some, counts, buckets in self.kinds:
+            each = np.repeat(grads[some], counts, 0)
+            for i in range(table.shape[1]):
+                table[:, i] -= np.bincount(buckets, each[:, i], len(table))
+
+
+def windows(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray, np.ndarray]:
+    """``(words, document, inputs)``: distinct words, and windows of them by number, counted from 1.
+
+    Windows of :data:`WINDOW` words start at every :data:`STRIDE` words until one
+    reaches the end. Missing words at the end are 0, and so is a word that comes
+    again in its window, so that repeats add no evidence.
+    """
+    words = pc.utf8_split_whitespace(pc.fill_null(texts, ""))
+    counts = pc.list_value_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
+    distinct = words.flatten().dictionary_encode()
+    rows = distinct.indices.to_numpy().astype(np.int64) + 1
+    total = np.maximum(1, -(-(counts - WINDOW) // STRIDE) + 1)
+    doc = np.repeat(np.arange(len(counts)), total)
+    first = spans(np.zeros(len(counts), np.int64), total) * STRIDE
+    there = np.minimum(WINDOW, counts[doc] - first)
+    inputs = np.zeros((len(doc), WINDOW), np.int64)
+    inputs.ravel()[spans(np.arange(len(doc)) * WINDOW, there)] = rows[spans((np.cumsum(counts) - counts)[doc] + first, there)]
+    return distinct.dictionary, doc, _first_uses(inputs)
 
 
 def _first_uses(inputs: np.ndarray) -> np.ndarray:
-    """Windows in which a word that comes again enters as zeros, so that repeats add no evidence."""
+    """Windows in which a word that comes again enters as zero."""
     order = np.argsort(inputs, axis=1, kind="stable")
     ordered = np.take_along_axis(inputs, order, 1)
     ordered[:, 1:][ordered[:, 1:] == ordered[:, :-1]] = 0
@@ -130,81 +125,105 @@ def _first_uses(inputs: np.ndarray) -> np.ndarray:
 
 
 class ToxicityModel:
-    """A trained network with the evidence it reads."""
+    """A trained network with the vectors it reads."""
+
+    def __init__(self, table: np.ndarray | None, network: WindowNetwork | None, share: float):
+        self.table, self.network, self.share = table, network, share
 
-    def __init__(self, tables: list[dict[str, float]], network: WindowNetwork | None, share: float):
-        self.tables, self.network, self.share = tables, network, share
-        self._inputs: WordInputs | None = None
+    def chances(self, forms: WordForms, inputs: np.ndarray) -> np.ndarray:
+        """The probability of each window."""
+        vectors = np.concatenate([np.zeros((1, SIZE), self.table.dtype), forms.vectors(self.table)])
+        parts = [self.network.forward(vectors[inputs[i : i + TOGETHER]]) for i in range(0, len(inputs), TOGETHER)]
+        return np.concatenate(parts) if parts else np.empty(0)
 
     def score(self, texts: pa.StringArray) -> np.ndarray:
         """The probability of each text's worst window."""
         if self.network is None:
             return np.full(len(texts), self.share)
-        if self._inputs is None:
-            self._inputs = WordInputs(self.tables)
-        doc, inputs, blank = self._inputs.windows(texts)
-        vectors = np.array(self._inputs.vectors, np.float32)
-        scores = np.where(blank, self.network.forward(np.zeros((1, WINDOW, vectors.shape[1]), np.float32))[0], 0).astype(float)
-        for i in range(0, len(doc), TOGETHER):
-            part = slice(i, i + TOGETHER)
-            np.maximum.at(scores, doc[part], self.network.forward(vectors[inputs[part]]))
+        words, doc, inputs = windows(texts)
+        scores = np.zeros(len(texts))
+        np.maximum.at(scores, doc, self.chances(WordForms(words), inputs))
         return scores
 
 
 def fit(texts: list[str], labels: np.ndarray, seed: int = 0) -> ToxicityModel:
     """Learn a model. Without texts of both classes every text gets the share of toxic ones, or 0.
 
-    The network learns from one half of the texts with evidence from the
-    other, as it will meet unseen texts later. A toxic text teaches by the
-    window that scores highest so far, a clean one by that and a random one.
+    Labels belong to texts, not windows. The network first learns from random
+    windows, where words of toxic texts stand out little by little. From then on a
+    toxic text teaches by the window that scores highest so far, a clean one by that
+    and by random ones.
     """
     if len(np.unique(labels)) < 2 or len(texts) < 4:
-        return ToxicityModel([], None, float(labels.mean()) if len(labels) else 0.0)
+        return ToxicityModel(None, None, float(labels.mean()) if len(labels) else 0.0)
     rng = np.random.default_rng(seed)
-    order = np.concatenate([rng.permutation(np.flatnonzero(labels == value)) for value in (0, 1)])
-    halves = order[::2], order[1::2]
-    reader = WordInputs(evidence([texts[i] for i in halves[0]], labels[halves[0]]))
-    doc, inputs, blank = reader.windows(pa.array([texts[i] for i in halves[1]]))
-    known = labels[halves[1]].astype(float)
-    bare = np.flatnonzero(blank)
-    doc, inputs = np.concatenate([doc, bare]), np.concatenate([inputs, np.zeros((len(bare), WINDOW), np.int64)])
-    vectors = np.array(reader.vectors)
-
-    network = WindowNetwork(vectors.shape[1], seed=seed)
-    adam, strength = Adam(network), vectors[inputs].sum((1, 2))
+    words, doc, inputs = windows(pa.array(texts, pa.string()))
+    forms, known = WordForms(words), labels[doc].astype(float)
+    clean, toxic = np.flatnonzero(known == 0), np.flatnonzero(known == 1)
+    table, network = rng.normal(0, 0.05, (1 << BUCKET_BITS, SIZE)), WindowNetwork(SIZE, seed=seed)
+
+    def model() -> ToxicityModel:
+        # Scores need no more than single precision; the smallest gradients do.
+        return ToxicityModel(table.astype(np.float32), network.copy(np.float32), float(labels.mean()))
+
+    adam, choices = Adam(network), [[clean], [toxic]]
     for step in range(STEPS):
-        if step % 50 == 0:
+        if step >= FIRST_STEPS and (step - FIRST_STEPS) % STEPS_BETWEEN == 0:
             # The highest window of each document comes last in this order.
-            by_score = np.lexsort((rng.random(len(doc)), strength, doc))
+            by_score = np.lexsort((model().chances(forms, inputs), doc))
             worst = by_score[np.append(np.flatnonzero(np.diff(doc[by_score])), len(doc) - 1)]
-            classes = [np.concatenate([worst[known[doc[worst]] == 0], np.flatnonzero(known[doc] == 0)]), worst[known[doc[worst]] == 1]]
-        picked = np.concatenate([rng.choice(c, BATCH // 2) for c in classes])
-        grads, _ = network.backward(vectors[inputs[picked]], known[doc[picked]])
+            choices = [[worst[known[worst] == 0], clean], [worst[known[worst] == 1]]]
+        picked = np.concatenate([rng.choice(kind, BATCH // 2 // len(kinds)) for kinds in choices for kind in kinds])
+        shown = np.where(rng.random((len(picked), WINDOW)) < HIDDEN, 0, inputs[picked])
+        used, place = np.unique(np.append(0, shown), return_inverse=True)
+        place = place[1:].reshape(shown.shape)
+        picked_forms = WordForms(words.take(pa.array(used[1:] - 1)))
+        vectors = np.concatenate([np.zeros((1, SIZE)), picked_forms.vectors(table)])
+        grads, _ = network.backward(vectors[place], known[picked])
         adam.step(grads)
-        if step % 50 == 49:
-            strength = np.concatenate([network.forward(vectors[inputs[i : i + TOGETHER]]) for i in range(0, len(doc), TOGETHER)])
-    return ToxicityModel(evidence(texts, labels), network.cast(np.float32), float(labels.mean()))
+        by_word = np.stack([np.bincount(place.ravel(), grads["inputs"][:, :, i].ravel(), len(used)) for i in range(SIZE)], 1)
+        picked_forms.learn(table, by_word[1:], VECTOR_RATE)
+    return model()
+
 
+def excerpt(text: str, n_words: int, seed: int, longest: int = 100) -> str:
+    """A text of at most ``n_words`` words, or else that many of it in random stretches of one window each.
 
-def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows_per_class: int = 3000) -> ToxicityModel:
+    Words are cut to ``longest`` characters. Only training reads excerpts.
+    """
+    words = [word[:longest] for word in text.split()]
+    if len(words) > n_words:
+        chosen = np.random.default_rng(abs(seed)).choice(len(words) // WINDOW, n_words // WINDOW, replace=False)
+        words = [word for i in np.sort(chosen) for word in words[i * WINDOW : (i + 1) * WINDOW]]
+    return " ".join(words)
+
+
+def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows_per_class: int = 3000, words_per_row: int = 8192) -> ToxicityModel:
     """Fit a model on the labelled documents that :func:`quarry.llm.labels.labelled_sample` chooses.
 
-    The driver gets the whole texts of at most twice ``rows_per_class`` documents.
+    The driver gets at most twice ``rows_per_class`` excerpts of ``words_per_row`` words, taken on the executors.
     """
-    table = labelled_sample(docs, labels, label, rows_per_class).toArrow().sort_by("doc_id")
-    texts = pc.fill_null(table.column("text"), "").to_pylist()
-    return fit(texts, table.column("label").to_numpy())
+    sample = labelled_sample(docs, labels, label, rows_per_class)
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, "text"):
+            texts = [excerpt(text, words_per_row, seed or 0) for seed, text in zip(part.column("doc_id").to_pylist(), texts_of(part, "text"), strict=True)]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(texts, pa.string()), part.column("label")], names=["doc_id", "text", "label"])
+
+    rows = map_arrow(sample, shorten, sample.schema)
+    table = rows.toArrow().sort_by("doc_id")
+    return fit(table.column("text").to_pylist(), table.column("label").to_numpy())
 
 
 def score(df: DataFrame, model: ToxicityModel, text: str = "text", name: str = "score") -> DataFrame:
     """Add ``name``: the model's probability that each text is toxic.
 
-    A null text or one without words is one window without evidence. A column
-    called ``name`` is replaced.
+    A null text or one without words is one empty window. A column called
+    ``name`` is replaced.
     """
     kept = df.drop(name)
 
-    def run(batches):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, text):
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(model.score(part.column(text)))], names=[*part.schema.names, name])
 

@@ -26,17 +26,17 @@ def test_gradients_match_differences():
 
 
 def test_windows_are_all_scored():
-    tables = [{"bad": 5.0}, {}, {}, {}]
-    model = toxicity.ToxicityModel(tables, WindowNetwork(4, seed=3), 0.0)
     rng = np.random.default_rng(1)
-    texts = [" ".join(rng.choice(["bad", "good", "fine"], n, p=[0.05, 0.5, 0.45])) for n in (0, 1, 31, 32, 33, 48, 49, 200, 1000)]
+    model = toxicity.ToxicityModel(rng.normal(size=(1 << toxicity.BUCKET_BITS, toxicity.SIZE)), WindowNetwork(toxicity.SIZE, seed=3), 0.0)
+    texts = [" ".join(rng.choice(["Bad!", "good", "fïne", "--", "a"], n)) for n in (0, 1, 31, 32, 33, 48, 49, 200, 1000)]
+    vectors = {word: toxicity.WordForms(pa.array([word])).vectors(model.table)[0] for word in ("Bad!", "good", "fïne", "--", "a")}
+    assert not vectors["--"].any() and all(vectors[word].any() for word in ("Bad!", "good", "fïne", "a"))
     for text, score in zip(texts, model.score(pa.array(texts)), strict=True):
         words, worst, start = text.split(), 0.0, 0
         while True:
-            x = np.zeros((1, 32, 4))
-            inside = words[start : start + 32]
-            if "bad" in inside:
-                x[0, inside.index("bad"), 0] = 1
+            x, inside = np.zeros((1, 32, toxicity.SIZE)), words[start : start + 32]
+            for word in set(inside):
+                x[0, inside.index(word)] = vectors[word]
             worst = max(worst, float(model.network.forward(x)[0]))
             if start + 32 >= len(words):
                 break
@@ -44,6 +44,25 @@ def test_windows_are_all_scored():
         assert score == pytest.approx(worst, abs=1e-5)
 
 
+def test_word_vectors_follow_their_gradients():
+    forms = toxicity.WordForms(pa.array(["idea", "Ideas,", "!", "x"]))
+    table = np.random.default_rng(2).normal(size=(1 << toxicity.BUCKET_BITS, 2))
+    pull = np.array([[1.0, 0.0], [0.0, 2.0], [5.0, 5.0], [0.0, 0.0]])
+    before = forms.vectors(table)
+    forms.learn(table, pull, 1e-3)
+    # Down along the gradient, for words that share n-grams too.
+    assert ((forms.vectors(table) - before) * pull)[:2].sum(1).max() < 0
+    assert not forms.vectors(table)[2].any()
+
+
+def test_excerpts_are_bounded_and_short_texts_whole():
+    text = " ".join(str(i) for i in range(1000))
+    assert toxicity.excerpt(text, 1000, 1) == text
+    part = toxicity.excerpt(text, 320, 1).split()
+    assert len(set(part)) == 320 and part == sorted(part, key=int)
+    assert toxicity.excerpt("a" * 500, 64, 1) == "a" * 100
+
+
 def test_additive_model_learns_an_interaction():
     rng = np.random.default_rng(0)
     x = rng.uniform(size=(4000, 3))
