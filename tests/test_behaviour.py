@@ -4,9 +4,11 @@ import datetime as dt
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.operators import baskets
 from quarry.operators.baskets import suggest
 from quarry.operators.hierarchy import subtree_totals
 from quarry.operators.numbering import sums_before
@@ -130,6 +132,23 @@ def test_scores_add_up_the_shares_of_all_partners(spark):
         assert [got[u][rank] for rank in range(1, 6)] == pytest.approx(sorted(scores, reverse=True)[:5])
 
 
+def test_only_the_best_items_of_each_owner_leave_a_scoring_task(spark, monkeypatch):
+    rng = random.Random(3)
+    # The last item is held by nobody else, and one owner holds all others.
+    held = [(u, i) for u in range(90) for i in rng.sample(range(60), 1 + u % 12)] + [(90, i) for i in range(60)] + [(91, 60)]
+    table = spark.createDataFrame(held, "u int, i int")
+    whole = sorted(map(tuple, suggest(table, "u", "i", k=3).collect()))
+    monkeypatch.setattr(baskets, "HELD_TOGETHER", 150)
+    monkeypatch.setattr(baskets, "LINKS_TOGETHER", 900)
+    assert sorted(map(tuple, suggest(table, "u", "i", k=3).collect())) == whole
+    assert Counter(u for u, *_ in whole) == {u: 1 if u == 90 else 3 for u in range(92)}
+
+    links = pa.table({"number": [1, 2, 3], "n_item": [2, 2, 1], "other": [[1, 2], [2, 1, 3], [3, 2]], "n_both": [[2, 1], [2, 1, 1], [1, 1]]})
+    owners = pa.table({"first": ["a", "b"], "items": [[1], [2, 3]], "prior": [0.5, 1.0]})
+    found = baskets.best_unheld(owners, links, k=1, smoothing=0.0, n_owners=4).to_pylist()
+    assert found == [{"first": "a", "number": 2, "score": 0.75}, {"first": "b", "number": 1, "score": 1.0}]
+
+
 def test_subtree_totals_of_a_chain_and_a_bush(spark):
     chain = [(1, n, n - 1 or None, "branch", 1) for n in range(1, 301)]
     bush = [(2, 1, None, "branch", None)] + [(2, n, 1, "leaf", n) for n in range(2, 102)]
