@@ -42,7 +42,9 @@ FROM (SELECT DISTINCT file_name, line_no,
 WHERE r.client <> '' AND try_strptime(r.time, '%d/%b/%Y:%H:%M:%S %z') IS NOT NULL
 """
 
-_REQUESTS_SQL = f"""
+_REQUESTS_SQL = LOAD_ACCESS_LOG_SQL
+
+TIMED_REQUESTS_SQL = f"""
 SELECT client, time FROM (
   SELECT DISTINCT file_name, line_no, t[1] AS client,
          CASE WHEN regexp_matches(t[4], '{TIME_TOKEN}') THEN try_strptime(t[4], '[%d/%b/%Y:%H:%M:%S') END AS time
@@ -56,7 +58,7 @@ SELECT client, min(time) AS session_start, max(time) AS session_end, count(*) AS
 FROM (SELECT client, time, sum(begins) OVER (PARTITION BY client ORDER BY time) AS visit
       FROM (SELECT client, time,
                    CASE WHEN time - lag(time) OVER (PARTITION BY client ORDER BY time) <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS begins
-            FROM ({_REQUESTS_SQL})))
+            FROM ({TIMED_REQUESTS_SQL})))
 GROUP BY client, visit
 """
 
@@ -73,7 +75,7 @@ SELECT client, n AS n_peak, time AS peak_start
 FROM (SELECT client, time, n, row_number() OVER (PARTITION BY client ORDER BY n DESC, time) AS place
       FROM (SELECT client, time, count(*) OVER (PARTITION BY client ORDER BY time
                    RANGE BETWEEN CURRENT ROW AND INTERVAL 59 SECOND FOLLOWING) AS n
-            FROM ({_REQUESTS_SQL})))
+            FROM ({TIMED_REQUESTS_SQL})))
 WHERE place = 1
 """
 
@@ -108,7 +110,7 @@ FROM ({LOAD_ACCESS_LOG_SQL}) GROUP BY CUBE (1, 2, 3) HAVING count(*) > 0
 """
 
 CLIENT_RETENTION_SQL = f"""
-WITH d AS (SELECT DISTINCT client, CAST(time AS DATE) AS day FROM ({_REQUESTS_SQL})),
+WITH d AS (SELECT DISTINCT client, CAST(time AS DATE) AS day FROM ({TIMED_REQUESTS_SQL})),
      f AS (SELECT client, day, min(day) OVER (PARTITION BY client) AS first_day FROM d)
 SELECT first_day, CAST(day - first_day AS INTEGER) AS days_later, count(*) AS n_clients,
        count(*) / max(count(*)) OVER (PARTITION BY first_day) AS share
