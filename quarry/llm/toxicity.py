@@ -34,8 +34,8 @@ FIRST_STEPS, STEPS_BETWEEN = 150, 75
 VECTOR_RATE = 1.0
 # Share of words hidden from the network while it learns.
 HIDDEN = 0.1
-# Windows scored together, which bounds memory.
-TOGETHER = 8192
+# Windows filled or scored together, and words hashed together, which bounds memory.
+TOGETHER, WORDS_TOGETHER = 8192, 16384
 # Odd multipliers that spread hashes; n-grams of each length, and whole words, get their own start.
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _KINDS = np.arange(max(GRAMS) + 1, dtype=np.uint64) * np.uint64(0xD1B54A32D192ED03)
@@ -94,6 +94,11 @@ class WordForms:
                 table[:, i] -= np.bincount(buckets, each[:, i], len(table))
 
 
+def forms_of(words: pa.StringArray) -> list[WordForms]:
+    """The parts of many words, hashed :data:`WORDS_TOGETHER` at a time."""
+    return [WordForms(words.slice(i, WORDS_TOGETHER)) for i in range(0, len(words), WORDS_TOGETHER)]
+
+
 def windows(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray, np.ndarray]:
     """``(words, document, inputs)``: distinct words, and windows of them by number, counted from 1.
 
@@ -104,14 +109,18 @@ def windows(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray, np.ndarr
     words = pc.utf8_split_whitespace(pc.fill_null(texts, ""))
     counts = pc.list_value_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
     distinct = words.flatten().dictionary_encode()
-    rows = distinct.indices.to_numpy().astype(np.int64) + 1
+    rows = distinct.indices.to_numpy() + np.int32(1)
     total = np.maximum(1, -(-(counts - WINDOW) // STRIDE) + 1)
     doc = np.repeat(np.arange(len(counts)), total)
     first = spans(np.zeros(len(counts), np.int64), total) * STRIDE
     there = np.minimum(WINDOW, counts[doc] - first)
-    inputs = np.zeros((len(doc), WINDOW), np.int64)
-    inputs.ravel()[spans(np.arange(len(doc)) * WINDOW, there)] = rows[spans((np.cumsum(counts) - counts)[doc] + first, there)]
-    return distinct.dictionary, doc, _first_uses(inputs)
+    first += (np.cumsum(counts) - counts)[doc]
+    inputs = np.zeros((len(doc), WINDOW), np.int32)
+    for i in range(0, len(doc), TOGETHER):
+        part, filled = inputs[i : i + TOGETHER], there[i : i + TOGETHER]
+        part.ravel()[spans(np.arange(len(part)) * WINDOW, filled)] = rows[spans(first[i : i + TOGETHER], filled)]
+        part[:] = _first_uses(part)
+    return distinct.dictionary, doc, inputs
 
 
 def _first_uses(inputs: np.ndarray) -> np.ndarray:
@@ -130,9 +139,9 @@ class ToxicityModel:
     def __init__(self, table: np.ndarray | None, network: WindowNetwork | None, share: float):
         self.table, self.network, self.share = table, network, share
 
-    def chances(self, forms: WordForms, inputs: np.ndarray) -> np.ndarray:
+    def chances(self, forms: list[WordForms], inputs: np.ndarray) -> np.ndarray:
         """The probability of each window."""
-        vectors = np.concatenate([np.zeros((1, SIZE), self.table.dtype), forms.vectors(self.table)])
+        vectors = np.concatenate([np.zeros((1, SIZE), self.table.dtype), *(some.vectors(self.table) for some in forms)])
         parts = [self.network.forward(vectors[inputs[i : i + TOGETHER]]) for i in range(0, len(inputs), TOGETHER)]
         return np.concatenate(parts) if parts else np.empty(0)
 
@@ -142,11 +151,11 @@ class ToxicityModel:
             return np.full(len(texts), self.share)
         words, doc, inputs = windows(texts)
         scores = np.zeros(len(texts))
-        np.maximum.at(scores, doc, self.chances(WordForms(words), inputs))
+        np.maximum.at(scores, doc, self.chances(forms_of(words), inputs))
         return scores
 
 
-def fit(texts: list[str], labels: np.ndarray, seed: int = 0) -> ToxicityModel:
+def fit(texts: pa.StringArray, labels: np.ndarray, seed: int = 0) -> ToxicityModel:
     """Learn a model. Without texts of both classes every text gets the share of toxic ones, or 0.
 
     Labels belong to texts, not windows. The network first learns from random
@@ -157,8 +166,8 @@ def fit(texts: list[str], labels: np.ndarray, seed: int = 0) -> ToxicityModel:
     if len(np.unique(labels)) < 2 or len(texts) < 4:
         return ToxicityModel(None, None, float(labels.mean()) if len(labels) else 0.0)
     rng = np.random.default_rng(seed)
-    words, doc, inputs = windows(pa.array(texts, pa.string()))
-    forms, known = WordForms(words), labels[doc].astype(float)
+    words, doc, inputs = windows(texts)
+    forms, known = forms_of(words), labels[doc].astype(float)
     clean, toxic = np.flatnonzero(known == 0), np.flatnonzero(known == 1)
     table, network = rng.normal(0, 0.05, (1 << BUCKET_BITS, SIZE)), WindowNetwork(SIZE, seed=seed)
 
@@ -212,7 +221,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows_per_cla
 
     rows = map_arrow(sample, shorten, sample.schema)
     table = rows.toArrow().sort_by("doc_id")
-    return fit(table.column("text").to_pylist(), table.column("label").to_numpy())
+    return fit(table.column("text").combine_chunks(), table.column("label").to_numpy())
 
 
 def score(df: DataFrame, model: ToxicityModel, text: str = "text", name: str = "score") -> DataFrame:

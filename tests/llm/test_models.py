@@ -1,5 +1,7 @@
 """The quality and toxicity models: gradients, learned tables, windows and held-out accuracy."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -44,6 +46,17 @@ def test_windows_are_all_scored():
         assert score == pytest.approx(worst, abs=1e-5)
 
 
+def test_scoring_long_texts_needs_little_memory_beside_the_windows():
+    model = toxicity.ToxicityModel(np.zeros((1 << toxicity.BUCKET_BITS, toxicity.SIZE), np.float32), WindowNetwork(toxicity.SIZE).copy(np.float32), 0.0)
+    texts = pa.array([" ".join(f"word{i * 7919 % 300007}" for i in range(1_000_000))])
+    tracemalloc.start()
+    model.score(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # 62,500 windows of 32 numbers take 8 MB, the vectors of 300,007 words 10 MB and their parts 25 MB.
+    assert peak < 150e6
+
+
 def test_word_vectors_follow_their_gradients():
     forms = toxicity.WordForms(pa.array(["idea", "Ideas,", "!", "x"]))
     table = np.random.default_rng(2).normal(size=(1 << toxicity.BUCKET_BITS, 2))
