@@ -14,7 +14,7 @@ merely counted without need.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -33,6 +33,8 @@ from quarry.sources.workspace import materialize
 FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\v\f\r\t", b"abcdefghijklmnopqrstuvwxyz" + b"." * 9 + b" ")
 STOP = b"."
 SLICE_BYTES = 16 << 20
+# Counts by name that a task holds before it adds them up.
+HELD_ROWS = 1 << 19
 FILTER_BITS = 27
 COUNT_BITS = 8
 MOST = (1 << COUNT_BITS) - 1
@@ -123,7 +125,8 @@ def _mixed(hashes: np.ndarray) -> np.ndarray:
 def _counted(rows: DataFrame, longest: int, *tables: np.ndarray) -> DataFrame:
     """Phrase counts of each slice of texts, to be added up; see :func:`slice_counts`.
 
-    With both tables these are ``lang, phrase, n``, else ``packed`` hashes and counts.
+    With both tables these are ``lang, phrase, n``, added up over the slices of a
+    task, else ``packed`` hashes and counts.
     """
     shared = [rows.sparkSession.sparkContext.broadcast(table) for table in tables]
 
@@ -139,7 +142,33 @@ def _counted(rows: DataFrame, longest: int, *tables: np.ndarray) -> DataFrame:
                     else:
                         yield pa.RecordBatch.from_arrays([pa.array(pack(found, n).view(np.int64))], names=["packed"])
 
-    return map_arrow(rows, run, "lang string, phrase string, n bigint" if len(tables) == 2 else "packed bigint")
+    if len(tables) == 2:
+        return map_arrow(rows, lambda batches: added_up(run(batches)), "lang string, phrase string, n bigint")
+    return map_arrow(rows, run, "packed bigint")
+
+
+def added_up(counts: Iterable[pa.RecordBatch], held_rows: int = HELD_ROWS) -> Iterator[pa.RecordBatch]:
+    """``lang, phrase, n`` with one row for all counts of a phrase.
+
+    A phrase gets further rows only if more than half of ``held_rows`` different ones came between.
+    """
+    held, n_rows = [], 0
+    for batch in counts:
+        held.append(batch)
+        n_rows += batch.num_rows
+        if n_rows > held_rows:
+            held = _sums(held)
+            n_rows = sum(part.num_rows for part in held)
+            if n_rows > held_rows // 2:
+                yield from held
+                held, n_rows = [], 0
+    if held:
+        yield from _sums(held)
+
+
+def _sums(counts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    sums = pa.Table.from_batches(counts).group_by(["lang", "phrase"], use_threads=False).aggregate([("n", "sum")])
+    return sums.select(["lang", "phrase", "n_sum"]).rename_columns(["lang", "phrase", "n"]).to_batches()
 
 
 def pack(hashes: np.ndarray, n: np.ndarray) -> np.ndarray:

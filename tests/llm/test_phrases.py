@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from quarry.llm import phrases
@@ -59,3 +61,26 @@ def test_matches_plain_counting_whatever_the_sample(spark, sample):
 
 def test_empty_table(spark):
     assert phrases.collocations(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_a_task_names_each_phrase_once(spark):
+    rows = spark.createDataFrame([(t, lang or "und") for t, lang in texts(60, 2)], "text string, lang string").coalesce(1)
+    every = np.full(1 << (phrases.FILTER_BITS - 6), ~np.uint64(0))
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "10")
+    try:
+        got = [((r["lang"], r["phrase"]), r["n"]) for r in phrases._counted(rows, 3, every, every).collect()]
+    finally:
+        spark.conf.set(setting, before)
+    want = {(lang, " ".join(p)): n for lang, own in counted(rows.select("text", "lang").collect(), 3).items() for p, n in own.items()}
+    assert len(got) == len(want) and dict(got) == want
+
+
+def test_counts_beyond_what_a_task_holds_are_passed_on():
+    batches = [pa.RecordBatch.from_pydict({"lang": ["en"] * 4, "phrase": [f"{i % 5} {j}" for j in range(4)], "n": [1] * 4}) for i in range(50)]
+    found = Counter()
+    for batch in phrases.added_up(batches, held_rows=10):
+        for row in batch.to_pylist():
+            found[row["phrase"]] += row["n"]
+    assert found == {f"{i} {j}": 10 for i in range(5) for j in range(4)}
