@@ -8,6 +8,7 @@ document is as toxic as its worst window.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -73,7 +74,7 @@ class WordForms:
     @staticmethod
     def _buckets(value: np.ndarray, kind: int) -> np.ndarray:
         value = (value ^ (value >> np.uint64(29))) * _MIX + _KINDS[kind]
-        return (((value ^ (value >> np.uint64(32))) * _MIX) >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
+        return (((value ^ (value >> np.uint64(32))) * _MIX) >> np.uint64(64 - BUCKET_BITS)).astype(np.uint16)
 
     def vectors(self, table: np.ndarray) -> np.ndarray:
         """One input vector for each word; zeros for words of punctuation alone."""
@@ -210,7 +211,8 @@ def excerpt(text: str, n_words: int, seed: int, longest: int = 100) -> str:
 def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows_per_class: int = 3000, words_per_row: int = 8192) -> ToxicityModel:
     """Fit a model on the labelled documents that :func:`quarry.llm.labels.labelled_sample` chooses.
 
-    The driver gets at most twice ``rows_per_class`` excerpts of ``words_per_row`` words, taken on the executors.
+    One task learns from at most twice ``rows_per_class`` excerpts of ``words_per_row`` words, which
+    others take from the texts. The driver gets the finished model only.
     """
     sample = labelled_sample(docs, labels, label, rows_per_class)
 
@@ -219,9 +221,17 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows_per_cla
             texts = [excerpt(text, words_per_row, seed or 0) for seed, text in zip(part.column("doc_id").to_pylist(), texts_of(part, "text"), strict=True)]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(texts, pa.string()), part.column("label")], names=["doc_id", "text", "label"])
 
-    rows = map_arrow(sample, shorten, sample.schema)
-    table = rows.toArrow().sort_by("doc_id")
-    return fit(table.column("text").combine_chunks(), table.column("label").to_numpy())
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = list(batches)
+        if parts:
+            table = pa.Table.from_batches(parts).sort_by("doc_id")
+            parts.clear()
+            model = fit(table.column("text").combine_chunks(), table.column("label").to_numpy())
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], names=["model"])
+
+    excerpts = map_arrow(sample, shorten, sample.schema).repartition(1)
+    models = map_arrow(excerpts, learn, "model binary").collect()
+    return pickle.loads(models[0]["model"]) if models else ToxicityModel(None, None, 0.0)
 
 
 def score(df: DataFrame, model: ToxicityModel, text: str = "text", name: str = "score") -> DataFrame:

@@ -109,6 +109,15 @@ def test_odd_texts_and_empty_tables(spark, module, label):
     assert module.score(empty, module.train(empty, labels)).count() == 0
 
 
+def test_toxicity_is_learned_outside_the_calling_process(spark, monkeypatch):
+    docs = documents(spark, [f"{'mean' if i % 2 else 'kind'} words {i}" for i in range(40)])
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).alias("toxic"))
+    # Learning needs the windows; without them here it can only take place in a worker.
+    monkeypatch.setattr(toxicity, "windows", None)
+    model = toxicity.train(docs, labels)
+    assert model.network is not None and model.table.shape == (1 << toxicity.BUCKET_BITS, toxicity.SIZE)
+
+
 def test_sample_leaves_out_documents_kept_for_evaluation(spark):
     docs = documents(spark, [str(i) for i in range(500)])
     labels = docs.select("doc_id", (F.col("doc_id") % 2).alias("toxic"))
