page_outages: add up begun and ended visits in one pass

Symptom: page_outages shuffled far more than it read while counting the visits under way in each outage.
Evidence: over 131,300 log lines it wrote 45 MB and read 56 MB of shuffle; count_overlaps summed all moments of all visits twice, one after the other, and joined both full tables to a few outages.
Fix: count_overlaps sums beginnings and ends of visits in one grouped pass and joins only the moments that the outages ask for.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1306 -> 1132 s, shuffle 3.52 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.76 GB, longest task 39 -> 31 s, peak JVM execution memory of a task 503 -> 436 MB; at 6 GB of input CPU 5493 -> 4953 s, shuffle 20.00 -> 13.75 GB, spill 0.02 -> 0.00 GB, read 4.06 -> 4.12 GB, longest task 103 -> 87 s, peak JVM execution memory of a task 948 -> 772 MB; with hot keys, at 1 GB of input CPU 1392 -> 1186 s, shuffle 3.52 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.76 GB, longest task 30 -> 36 s, peak JVM execution memory of a task 503 -> 436 MB.

@@ -63,19 +63,20 @@ def count_overlaps(spans: DataFrame, others: DataFrame, name: str) -> DataFrame:
     Both have whole numbers ``first`` and ``last``, both included; a span without
     ``last`` never ends. Nothing is matched one by one: the others that have begun
     by the end of the span, less those that ended before it began, remain. Their
-    running totals have one row per moment, however many spans share it.
+    running totals have one row per moment, however many spans share it, and only
+    those at the moments asked for are joined to the spans.
     """
-    nothing = F.lit(0).cast("bigint")
-    began = others.groupBy(F.col("first").alias("moment")).agg(F.count(F.lit(1)).alias("began"))
-    ended = others.groupBy((F.col("last") + 1).alias("moment")).agg(F.count(F.lit(1)).alias("ended"))
-    asked = spans.select(F.explode(F.array("first", "last")).alias("moment")).filter("moment is not null").distinct()
-    changes = began.unionByName(ended, allowMissingColumns=True).unionByName(asked, allowMissingColumns=True)
-    moments = changes.groupBy("moment").agg(*[F.coalesce(F.sum(c), nothing).alias(c) for c in ("began", "ended")])
-    begun = sums_before(moments, ["moment"], "began", "begun").select("moment", (F.col("begun") + F.col("began")).alias("begun"), "ended")
-    totals = sums_before(begun, ["moment"], "ended", "gone").select("moment", "begun", (F.col("gone") + F.col("ended")).alias("gone"))
-    from_start = spans.join(totals.select(F.col("moment").alias("first"), "gone"), "first")
-    to_end = from_start.join(totals.select(F.col("moment").alias("last"), "begun"), "last", "left")
-    return to_end.withColumn(name, F.coalesce("begun", F.lit(others.count())) - F.col("gone")).select(*spans.columns, name)
+    one, none = F.lit(1).cast("bigint").alias("n"), F.lit(0).cast("bigint").alias("n")
+    given, asked = F.lit(False).alias("asked"), F.lit(True).alias("asked")
+    began, ended = F.lit("began").alias("what"), F.lit("ended").alias("what")
+    changes = others.select(began, F.col("first").alias("moment"), one, given).unionByName(others.select(ended, (F.col("last") + 1).alias("moment"), one, given))
+    questions = spans.select(began, F.col("last").alias("moment"), none, asked).unionByName(spans.select(ended, F.col("first").alias("moment"), none, asked))
+    moments = changes.unionByName(questions.filter("moment is not null")).groupBy("what", "moment").agg(F.sum("n").alias("n"), F.max("asked").alias("asked"))
+    totals = sums_before(moments, ["moment"], "n", "before", ["what"]).filter("asked").withColumn("total", F.col("before") + F.col("n"))
+    gone = totals.filter("what = 'ended'").select(F.col("moment").alias("first"), F.col("total").alias("gone"))
+    begun = totals.filter("what = 'began'").select(F.col("moment").alias("last"), F.col("total").alias("begun"))
+    found = spans.join(gone, "first").join(begun, "last", "left")
+    return found.withColumn(name, F.coalesce("begun", F.lit(others.count())) - F.col("gone")).select(*spans.columns, name)
 
 
 def most_at_once(spans: DataFrame, seconds: int) -> DataFrame:

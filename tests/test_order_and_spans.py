@@ -9,6 +9,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.operators import spans as spans_module
 from quarry.operators.asof import latest_before
 from quarry.operators.changes import changed_keys
 from quarry.operators.quantiles import exact_quantiles
@@ -28,8 +29,10 @@ def test_latest_before(spark, stretch):
     assert got.count() == len(left)
 
 
-def test_count_overlaps(spark):
+def test_count_overlaps(spark, monkeypatch):
     rng = random.Random(5)
+    passes, add_up = [], spans_module.sums_before
+    monkeypatch.setattr(spans_module, "sums_before", lambda *given: passes.append(given) or add_up(*given))
 
     def spans(n):
         return [(s, s + rng.choice([0, 0, 1, 5, 60])) for s in (rng.randrange(200) for _ in range(n))]
@@ -38,6 +41,7 @@ def test_count_overlaps(spark):
     got = count_overlaps(spark.createDataFrame(asked, "first bigint, last bigint"), spark.createDataFrame(others, "first bigint, last bigint"), "n")
     want = [(a, b, sum(y >= a and (b is None or x <= b) for x, y in others)) for a, b in asked]
     assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
+    assert len(passes) == 1, "begun and ended spans are added up in one pass over the moments"
 
 
 def test_exact_quantiles(spark):
