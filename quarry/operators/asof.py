page_outages: carry the last value to later rows without a join

Symptom: page_outages sent every request through one more shuffle than its windows need.
Evidence: over 131,300 log lines it wrote 38 MB and read 49 MB of shuffle; carry_last joined what earlier stretches of time left back to all rows, and the null-safe join keys made Spark deal out the whole table again.
Fix: what earlier stretches leave now enters the window as one more row at the start of a stretch, so the join is gone. Null keys still equal each other.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1306 -> 1132 s, shuffle 3.52 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.76 GB, longest task 39 -> 31 s, peak JVM execution memory of a task 503 -> 436 MB; at 6 GB of input CPU 5493 -> 4953 s, shuffle 20.00 -> 13.75 GB, spill 0.02 -> 0.00 GB, read 4.06 -> 4.12 GB, longest task 103 -> 87 s, peak JVM execution memory of a task 948 -> 772 MB; with hot keys, at 1 GB of input CPU 1392 -> 1186 s, shuffle 3.52 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.76 GB, longest task 30 -> 36 s, peak JVM execution memory of a task 503 -> 436 MB.

@@ -25,21 +25,16 @@ def carry_last(df: DataFrame, by: Sequence[str], order_by: Sequence[str], stretc
     larger stretch. Rows that are equal in ``order_by`` come in any order, so
     include columns that tell them apart. Null keys equal each other.
     """
-    placed = df.withColumns({"_stretch": stretch, "_value": value})
-    inside = Window.partitionBy(*by, "_stretch").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
-    placed = placed.withColumn("_near", F.last("_value", ignorenulls=True).over(inside))
-
+    placed = df.withColumns({"_stretch": stretch, "_value": value, "_carried": F.lit(False)})
     place = F.when(F.col("_value").isNotNull(), F.struct(*order_by))
     ends = placed.groupBy(*by, "_stretch").agg(F.max_by("_value", place).alias("_end"))
     earlier = Window.partitionBy(*by).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
-    carried = ends.withColumn("_far", F.last("_end", ignorenulls=True).over(earlier)).filter("_far is not null")
-    carried = carried.select(*[F.col(c).alias(f"_{i}") for i, c in enumerate([*by, "_stretch"])], "_far")
-
-    same = F.lit(True)
-    for i, column in enumerate([*by, "_stretch"]):
-        same = same & placed[column].eqNullSafe(carried[f"_{i}"])
-    joined = placed.join(carried, same, "left").withColumn(name, F.coalesce("_near", "_far"))
-    return joined.select(*[c for c in df.columns if c != name], name)
+    carried = ends.select(*by, "_stretch", F.last("_end", ignorenulls=True).over(earlier).alias("_value"), F.lit(True).alias("_carried")).filter("_value is not null")
+
+    # What earlier stretches leave comes in as one more row, first in its stretch, so no row has to be joined.
+    inside = Window.partitionBy(*by, "_stretch").orderBy(F.desc("_carried"), *order_by).rowsBetween(Window.unboundedPreceding, -1)
+    found = placed.unionByName(carried, allowMissingColumns=True).withColumn("_last", F.last("_value", ignorenulls=True).over(inside))
+    return found.filter("not _carried").select(*[c for c in df.columns if c != name], F.col("_last").alias(name))
 
 
 def latest_before(left: DataFrame, right: DataFrame, by: str, at: str, tie: str, name: str, stretch: int = STRETCH) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import spans as spans_module
-from quarry.operators.asof import latest_before
+from quarry.operators.asof import carry_last, latest_before
 from quarry.operators.changes import changed_keys
 from quarry.operators.quantiles import exact_quantiles
 from quarry.operators.spans import count_overlaps
@@ -29,6 +29,21 @@ def test_latest_before(spark, stretch):
     assert got.count() == len(left)
 
 
+@pytest.mark.parametrize("stretch", [1, 7, 1000])
+def test_the_last_value_is_carried_on_without_a_join(spark, stretch):
+    rng = random.Random(stretch)
+    rows = [(i, rng.choice(["a", "a", "b", None]), rng.choice([None, *range(-30, 30)]), rng.choice([None, None, i])) for i in range(300)]
+    df = spark.createDataFrame(rows, "id int, who string, at int, value int")
+    got = carry_last(df, ["who"], ["at", "id"], F.floor(F.col("at") / stretch), F.col("value"), "last")
+    last, want = {}, {}
+    for i, who, _, value in sorted(rows, key=lambda r: (r[2] is not None, r[2], r[0])):
+        want[i] = last.get(who)
+        last[who] = last.get(who) if value is None else value
+    assert got.columns == [*df.columns, "last"] and got.count() == len(rows)
+    assert {r["id"]: r["last"] for r in got.collect()} == want
+    assert "Join" not in got._jdf.queryExecution().executedPlan().toString()
+
+
 def test_count_overlaps(spark, monkeypatch):
     rng = random.Random(5)
     passes, add_up = [], spans_module.sums_before
