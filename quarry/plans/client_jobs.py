page_outages: group only failures and the answers after them

Symptom: page_outages grouped every request into outages, though most requests belong to none.
Evidence: over 131,300 log lines it wrote 35 MB and read 45 MB of shuffle; each answer that followed another answer made a group of its own, which was shuffled and then dropped.
Fix: requests are first told apart by whether the one before failed. Only failures and the answers right after them go on to be grouped.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1306 -> 1132 s, shuffle 3.52 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.76 GB, longest task 39 -> 31 s, peak JVM execution memory of a task 503 -> 436 MB; at 6 GB of input CPU 5493 -> 4953 s, shuffle 20.00 -> 13.75 GB, spill 0.02 -> 0.00 GB, read 4.06 -> 4.12 GB, longest task 103 -> 87 s, peak JVM execution memory of a task 948 -> 772 MB; with hot keys, at 1 GB of input CPU 1392 -> 1186 s, shuffle 3.52 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.76 GB, longest task 30 -> 36 s, peak JVM execution memory of a task 503 -> 436 MB.

@@ -229,15 +229,19 @@ def page_outages(spark: SparkSession, folder: str, gap: int = 1800) -> DataFrame
     """
     failed = F.col("status").between(500, 599)
     requests = _requests(spark, folder).select(F.substring_index("path", "?", 1).alias("page"), "time", "file_name", "line_no", failed.alias("failed"))
-    answered = F.when(~F.col("failed"), F.struct("time", "file_name", "line_no"))
+    order, stretch = ["time", "file_name", "line_no"], F.floor(F.unix_micros("time") / STRETCH)
+    # Only failures and the answers right after them belong to outages; most requests are neither.
+    followed = carry_last(requests, ["page"], order, stretch, F.col("failed"), "after_failure")
+    troubled = materialize(followed.filter("failed or after_failure").drop("after_failure"), "troubled")
+    answered = F.when(~F.col("failed"), F.struct(*order))
     # Failures with the same last answer before them are one outage, and the next answer has it too.
-    since = carry_last(requests, ["page"], ["time", "file_name", "line_no"], F.floor(F.unix_micros("time") / STRETCH), answered, "since")
+    since = carry_last(troubled, ["page"], order, stretch, answered, "since")
     outages = since.groupBy("page", "since").agg(
         F.min(F.when(F.col("failed"), F.unix_seconds("time"))).alias("first"),
         F.min(F.when(~F.col("failed"), F.unix_seconds("time"))).alias("last"),
         F.count_if("failed").alias("n_failed"),
     )
-    outages = materialize(outages.filter("n_failed > 0").drop("since"), "outages")
+    outages = materialize(outages.drop("since"), "outages")
     under_way = materialize(visits(timed_requests(spark, folder), "client", "time", gap).select("first", "last"), "visits")
     counted = count_overlaps(outages, under_way, "n_visits")
     return counted.select("page", F.timestamp_seconds("first").alias("outage_start"), F.timestamp_seconds("last").alias("outage_end"), "n_failed", "n_visits")

@@ -1,5 +1,6 @@
 """As-of joins, overlaps, quantiles, table changes and daily summaries against plain Python."""
 
+import datetime as dt
 import itertools
 import math
 import os
@@ -14,7 +15,9 @@ from quarry.operators.asof import carry_last, latest_before
 from quarry.operators.changes import changed_keys
 from quarry.operators.quantiles import exact_quantiles
 from quarry.operators.spans import count_overlaps
+from quarry.plans import client_jobs
 from quarry.plans.client_jobs import timed_requests, unique_clients_by_period
+from quarry.sources import fresh_dir
 
 
 @pytest.mark.parametrize("stretch", [1, 7, 1000])
@@ -44,6 +47,45 @@ def test_the_last_value_is_carried_on_without_a_join(spark, stretch):
     assert "Join" not in got._jdf.queryExecution().executedPlan().toString()
 
 
+def _log(spark, requests):
+    """A folder with made-up log lines of ``(client, seconds, path, status)``; every third line is delivered twice."""
+    rows = []
+    for i, (client, second, path, status) in enumerate(requests):
+        at = dt.datetime(2026, 3, 1) + dt.timedelta(seconds=second)
+        rows += [("f", i, f'{client} - - [{at:%d/%b/%Y:%H:%M:%S} +0000] "GET {path} HTTP/1.1" {status} {i}')] * (2 if i % 3 == 0 else 1)
+    folder = fresh_dir(spark, "tables")
+    spark.createDataFrame(rows, "file_name string, line_no int, line string").write.parquet(f"{folder}/access_lines.parquet")
+    return folder
+
+
+def test_outages_are_told_from_failures_and_the_answers_after_them(spark, monkeypatch):
+    rng = random.Random(3)
+    requests = [("c", rng.randrange(200_000), rng.choice(["/a", "/a?x=1", "/b", "/c"]), rng.choice([200, 200, 200, 404, 500, 599])) for _ in range(300)]
+    want, n_kept = [], 0
+    for page in ("/a", "/b", "/c"):
+        start, n = None, 0
+        for second, _, status in sorted((s, i, status) for i, (_, s, path, status) in enumerate(requests) if path.split("?")[0] == page):
+            if status >= 500:
+                start, n = second if n == 0 else start, n + 1
+            elif n:
+                want.append((page, start, second, n))
+                n_kept, n = n_kept + n + 1, 0
+        if n:
+            want.append((page, start, None, n))
+            n_kept += n
+    written, write = {}, client_jobs.materialize
+
+    def noted(df, label):
+        written[label] = write(df, label)
+        return written[label]
+
+    monkeypatch.setattr(client_jobs, "materialize", noted)
+    seconds = [(F.unix_seconds(c) - 1_772_323_200).alias(c) for c in ("outage_start", "outage_end")]
+    got = client_jobs.page_outages(spark, _log(spark, requests)).select("page", *seconds, "n_failed").collect()
+    assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
+    assert written["troubled"].count() == n_kept
+
+
 def test_count_overlaps(spark, monkeypatch):
     rng = random.Random(5)
     passes, add_up = [], spans_module.sums_before
