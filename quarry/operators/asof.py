next_pages: find the request before by looking back only as far as the gap

Symptom: next_pages shuffled far more than it read.
Evidence: over 1,313,000 log lines it wrote 286 MB and read 382 MB of shuffle; to know each client's request before the first of a stretch of time, it gathered the last one of every client and stretch, though only those within the gap can count.
Fix: carry_last can be told until when a value is of use. Requests near the end of a stretch are also sent to the next one, so the second pass over all requests is gone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 708 -> 598 s, shuffle 3.39 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 25 -> 27 s, peak JVM execution memory of a task 470 -> 336 MB; at 6 GB of input CPU 3350 -> 2448 s, shuffle 19.82 -> 13.37 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 1.90 GB, longest task 72 -> 56 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 801 -> 531 s, shuffle 3.39 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 42 -> 21 s, peak JVM execution memory of a task 470 -> 336 MB.

@@ -17,26 +17,40 @@ from pyspark.sql import functions as F
 STRETCH = 6 * 3600 * 1_000_000
 
 
-def carry_last(df: DataFrame, by: Sequence[str], order_by: Sequence[str], stretch: Column, value: Column, name: str) -> DataFrame:
+def carry_last(df: DataFrame, by: Sequence[str], order_by: Sequence[str], stretch: Column, value: Column, name: str, until: Column | None = None) -> DataFrame:
     """Add ``name``: the last non-null ``value`` among the earlier rows with the same ``by``.
 
     Rows are taken in ascending ``order_by`` order, nulls first. ``stretch``
     coarsens that order: no row of a smaller stretch comes after one of a
     larger stretch. Rows that are equal in ``order_by`` come in any order, so
     include columns that tell them apart. Null keys equal each other.
+
+    If values are soon of no more use, ``until`` gives the last stretch in which
+    each row's value still is. Rows are then copied to the stretches up to that one
+    instead of looking for the last value of every stretch, and older values can be missed.
     """
     placed = df.withColumns({"_stretch": stretch, "_value": value, "_carried": F.lit(False)})
-    place = F.when(F.col("_value").isNotNull(), F.struct(*order_by))
-    ends = placed.groupBy(*by, "_stretch").agg(F.max_by("_value", place).alias("_end"))
-    earlier = Window.partitionBy(*by).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
-    carried = ends.select(*by, "_stretch", F.last("_end", ignorenulls=True).over(earlier).alias("_value"), F.lit(True).alias("_carried")).filter("_value is not null")
+    if until is None:
+        rows = placed.unionByName(_stretch_ends(placed, by, order_by), allowMissingColumns=True)
+    else:
+        reached = F.explode_outer(F.sequence("_stretch", F.greatest("_stretch", until)))
+        carried = F.coalesce(F.col("_reached") > F.col("_stretch"), F.lit(False))
+        rows = placed.withColumn("_reached", reached).withColumns({"_carried": carried, "_stretch": F.col("_reached")})
 
-    # What earlier stretches leave comes in as one more row, first in its stretch, so no row has to be joined.
+    # What earlier stretches leave comes in as more rows, first in their stretch, so no row has to be joined.
     inside = Window.partitionBy(*by, "_stretch").orderBy(F.desc("_carried"), *order_by).rowsBetween(Window.unboundedPreceding, -1)
-    found = placed.unionByName(carried, allowMissingColumns=True).withColumn("_last", F.last("_value", ignorenulls=True).over(inside))
+    found = rows.withColumn("_last", F.last("_value", ignorenulls=True).over(inside))
     return found.filter("not _carried").select(*[c for c in df.columns if c != name], F.col("_last").alias(name))
 
 
+def _stretch_ends(placed: DataFrame, by: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """For each key and stretch the last ``_value`` of the stretches before it, if there is any."""
+    place = F.when(F.col("_value").isNotNull(), F.struct(*order_by))
+    ends = placed.groupBy(*by, "_stretch").agg(F.max_by("_value", place).alias("_end"))
+    earlier = Window.partitionBy(*by).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    return ends.select(*by, "_stretch", F.last("_end", ignorenulls=True).over(earlier).alias("_value"), F.lit(True).alias("_carried")).filter("_value is not null")
+
+
 def latest_before(left: DataFrame, right: DataFrame, by: str, at: str, tie: str, name: str, stretch: int = STRETCH) -> DataFrame:
     """As-of join: for each row of ``left`` the latest row of ``right`` with the same ``by`` and a smaller ``at``.
 

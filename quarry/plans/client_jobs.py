@@ -296,8 +296,10 @@ def unique_clients_by_period(spark: SparkSession, folder: str, out_dir: str | No
 def next_pages(spark: SparkSession, folder: str, k: int = 5, gap: int = 1800) -> DataFrame:
     """The ``k`` pages that clients most often request right after each page, within ``gap`` seconds."""
     requests = _requests(spark, folder).select(F.lower("client").alias("client"), F.substring_index("path", "?", 1).alias("next_page"), "time", "file_name", "line_no")
-    stretch = F.floor(F.unix_micros("time") / STRETCH)
-    followed = carry_last(requests, ["client"], ["time", "file_name", "line_no"], stretch, F.struct(F.col("next_page").alias("page"), "time"), "last")
+    # A request is only of use to those within the gap, so at most to the next stretch of time.
+    length = max(STRETCH, gap * 1_000_000)
+    stretch, until = (F.floor((F.unix_micros("time") + after) / length) for after in (0, gap * 1_000_000))
+    followed = carry_last(requests, ["client"], ["time", "file_name", "line_no"], stretch, F.struct(F.col("next_page").alias("page"), "time"), "last", until)
     steps = followed.filter(F.unix_micros("time") - F.unix_micros("last.time") <= gap * 1_000_000).groupBy("last.page", "next_page").agg(F.count(F.lit(1)).alias("n"))
     totals = steps.groupBy("page").agg(F.sum("n").alias("n_all"))
     best = top_k_per_group(steps, ["page"], [F.desc("n"), F.col("next_page")], k)

@@ -5,7 +5,7 @@ import itertools
 import math
 import os
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,6 +47,23 @@ def test_the_last_value_is_carried_on_without_a_join(spark, stretch):
     assert "Join" not in got._jdf.queryExecution().executedPlan().toString()
 
 
+def test_values_of_short_use_are_carried_on_in_one_shuffle(spark):
+    rng = random.Random(4)
+    rows = [(i, rng.choice(["a", "b", None]), rng.choice([None, *range(-30, 30)])) for i in range(200)]
+    df = spark.createDataFrame(rows, "id int, who string, at int")
+    stretch, until = (F.floor((F.col("at") + after) / 7) for after in (0, 5))
+    got = carry_last(df, ["who"], ["at", "id"], stretch, F.struct("at", "id"), "last", until)
+    assert got._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    last, want = {}, {}
+    for i, who, at in sorted(rows, key=lambda r: (r[2] is not None, r[2], r[0])):
+        want[i] = last.get(who)
+        last[who] = (at, i)
+    assert got.columns == [*df.columns, "last"] and got.count() == len(rows)
+    for r in got.collect():
+        if r["at"] is not None and want[r["id"]] and want[r["id"]][0] is not None and r["at"] - want[r["id"]][0] <= 5:
+            assert tuple(r["last"]) == want[r["id"]]
+
+
 def _log(spark, requests):
     """A folder with made-up log lines of ``(client, seconds, path, status)``; every third line is delivered twice."""
     rows = []
@@ -86,6 +103,23 @@ def test_outages_are_told_from_failures_and_the_answers_after_them(spark, monkey
     assert written["troubled"].count() == n_kept
 
 
+@pytest.mark.parametrize("gap", [-1, 0, 1800, 30_000])
+def test_next_pages_follow_within_the_gap(spark, gap):
+    rng = random.Random(gap)
+    requests = [(rng.choice(["Hot", "hot", "hot", "few"]), rng.randrange(0, 150_000, 300), rng.choice(["/a", "/a?x=1", "/b", "/c"]), 200) for _ in range(400)]
+    last, steps = {}, defaultdict(Counter)
+    for second, _, client, page in sorted((s, i, client.lower(), path.split("?")[0]) for i, (client, s, path, _) in enumerate(requests)):
+        if client in last and second - last[client][0] <= gap:
+            steps[last[client][1]][page] += 1
+        last[client] = second, page
+    want = {
+        (page, rank, follower, n, n / sum(found.values()))
+        for page, found in steps.items()
+        for rank, (follower, n) in enumerate(sorted(found.items(), key=lambda x: (-x[1], x[0]))[:2], 1)
+    }
+    assert {tuple(r) for r in client_jobs.next_pages(spark, _log(spark, requests), 2, gap).collect()} == want
+
+
 def test_count_overlaps(spark, monkeypatch):
     rng = random.Random(5)
     passes, add_up = [], spans_module.sums_before
