@@ -145,7 +145,11 @@ def test_exact_quantiles(spark):
         if v is not None:
             groups[g].append(v)
     want = {g: (len(v), *[sorted(v)[math.ceil(len(v) * p / 100) - 1] for p in shares.values()]) for g, v in groups.items()}
-    got = exact_quantiles(spark.createDataFrame(rows, "g string, v bigint"), ["g"], "v", shares)
+    df = spark.createDataFrame(rows, "g string, v bigint")
+    got = exact_quantiles(df, ["g"], "v", shares)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") == plan.count("Join") == 1, "single values are joined once, where they lie"
+    assert exact_quantiles(df.limit(0), ["g"], "v", shares).count() == 0
     assert {r["g"]: tuple(r)[1:] for r in got.collect()} == want
 
 
